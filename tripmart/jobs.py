@@ -343,7 +343,12 @@ def late_trips_lost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_trip_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End-to-end run per load in warn mode; returns the final revenue-per-zone report."""
+    """End-to-end run over every load in warn mode; returns the final revenue-per-zone report.
+
+    All loads are caught up in one run, which leaves the same tables as one run
+    per load: checks and reports are replaced on every run, so only the last
+    one's remain.
+    """
     inputs = read_inputs(spark, data_dir)
     paths = MartPaths(new_run_dir(spark, "mart"))
     refresh.refresh_trip_mart(
@@ -355,6 +360,7 @@ def refresh_trip_mart(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.taxi_zones,
         paths,
         on_failure="warn",
+        per_load=False,
     )
     return spark.read.parquet(paths.table("total_amount_per_zone"))
 

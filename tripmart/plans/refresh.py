@@ -15,6 +15,12 @@ Each mark is read from its own target table. Every refresh writes into its own
 hidden `refresh_id` partition (the load id), so per-load audits are a group-by,
 and nothing already stored is ever rewritten. A refresh with nothing new writes
 nothing, which makes a rerun with no new load a no-op.
+
+Catching up several loads does not loop over them: the marks only ever rise to
+the running maximum of what each refresh saw, so the refreshes after loads
+p1 < p2 < ... are computed together, with a prefix maximum over one small row
+per load deciding which timestamps and trips each refresh admits. A batch of one
+load is exactly the single refresh described above.
 """
 
 from __future__ import annotations
@@ -25,19 +31,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import ntz_literal
+from tripmart.functions.columns import calendar_parts, datetime_key, ntz_literal
 from tripmart.operators import reports
+from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.quality import BLOCKING_TABLES, quality_summary
-from tripmart.operators.star import (
-    DROPOFF,
-    PICKUP,
-    date_dimension_rows,
-    dim_payment_type,
-    dim_rate_code,
-    dim_taxi_zone,
-    fct_trips,
-)
-from tripmart.plans.ingest import ingest_trip_files, read_raw_table
+from tripmart.operators.star import DROPOFF, PICKUP, dim_payment_type, dim_rate_code, dim_taxi_zone
+from tripmart.plans.ingest import ingest_trip_files, read_load_log, read_raw_table
 from tripmart.schemas import (
     CODE_LIST_SCHEMA,
     DATE_DIM_COLUMNS,
@@ -45,14 +44,9 @@ from tripmart.schemas import (
     FACT_COLUMNS,
     FACT_SCHEMA,
     QUALITY_SUMMARY_SCHEMA,
+    RAW_COLUMNS,
 )
-from tripmart.sources.tables import (
-    REFRESH_COLUMN,
-    append_partition,
-    read_growing_table,
-    read_or_empty,
-    write_replace,
-)
+from tripmart.sources.tables import REFRESH_COLUMN, read_growing_table, read_or_empty, write_replace
 
 
 @dataclass(frozen=True)
@@ -111,68 +105,232 @@ def high_water_mark(df: DataFrame, col: str):
     return df.agg(F.max(col)).first()[0]
 
 
-def append_if_any(df: DataFrame, path: str, refresh_id: int) -> int:
-    """Append `df` as the refresh's partition unless it is empty; returns its row count.
+def append_by_refresh(df: DataFrame, path: str) -> int:
+    """Append rows under their `refresh_id` partition folders unless there are none.
 
     The rows are persisted (memory, spilling to disk) so counting and writing
     evaluate the plan once; a lost executor recomputes its blocks from lineage.
+    Returns the number of rows appended.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = df.count()
         if n:
-            append_partition(df, path, refresh_id)
+            df.write.mode("append").partitionBy(REFRESH_COLUMN).parquet(path)
         return n
     finally:
         df.unpersist()
 
 
+def _prefix_thresholds(spark: SparkSession, maxima: dict[int, object], positions: list[int], start):
+    """Mark in force before each refresh position: max(start, maxima of earlier positions).
+
+    One row per refresh in the batch, so it is built on the driver and broadcast.
+    """
+    rows, mark = [], start
+    for pos in positions:
+        rows.append((pos, mark))
+        m = maxima.get(pos)
+        if m is not None and (mark is None or m > mark):
+            mark = m
+    return F.broadcast(spark.createDataFrame(rows, "refresh_pos int, threshold timestamp_ntz"))
+
+
+@dataclass(frozen=True)
+class RefreshBatch:
+    """Refreshes to run, one after each listed load, and the raw rows each first sees.
+
+    `rows` holds the raw columns plus `refresh_pos` (position of the refresh that
+    first sees the row on the load timeline) and `refresh_id` (that load's id).
+    `positions` are the batch's refresh positions in load order.
+    """
+
+    rows: DataFrame
+    positions: list[int]
+
+
+def refresh_batch(spark: SparkSession, paths: MartPaths, load_ids: list[int]) -> RefreshBatch:
+    """Place raw rows on the timeline of refreshes after each of `load_ids`.
+
+    The refresh after load p sees the raw table as it stood then: rows of loads
+    up to p in load order. A row of a load before the batch is first seen by the
+    batch's first refresh; rows of loads after its last refresh are not seen.
+    """
+    # The load log has one row per run: control metadata, bounded by the run count.
+    runs = read_load_log(spark, paths.raw).select("load_id", "load_timestamp").collect()
+    stamp = {r.load_id: r.load_timestamp for r in runs}
+    missing = [i for i in load_ids if i not in stamp]
+    if missing:
+        raise ValueError(f"loads {missing} have not been ingested")
+    order = sorted(stamp, key=lambda i: (stamp[i], i))
+    pos = {load_id: k for k, load_id in enumerate(order)}
+    batch = sorted(set(load_ids), key=lambda i: pos[i])
+    first, last = pos[batch[0]], pos[batch[-1]]
+    placement = F.broadcast(
+        spark.createDataFrame(
+            [(i, max(k, first), order[max(k, first)]) for i, k in pos.items() if k <= last],
+            f"{REFRESH_COLUMN} long, refresh_pos int, target long",
+        )
+    )
+    raw = read_raw_table(spark, paths.raw, keep_refresh_id=True)
+    rows = raw.join(placement, REFRESH_COLUMN, "inner").select(
+        *RAW_COLUMNS, "refresh_pos", F.col("target").alias(REFRESH_COLUMN)
+    )
+    return RefreshBatch(rows, [pos[i] for i in batch])
+
+
+def _first_seen(stamps: DataFrame) -> DataFrame:
+    """One row per distinct `datetime` with the earliest refresh that sees it."""
+    first = F.min(F.struct("refresh_pos", REFRESH_COLUMN)).alias("first")
+    return stamps.groupBy("datetime").agg(first).select(
+        "datetime", "first.refresh_pos", f"first.{REFRESH_COLUMN}"
+    )
+
+
 def refresh_date_dimension(
     spark: SparkSession,
-    raw: DataFrame,
+    batch: RefreshBatch,
     dim_path: str,
     column: str,
-    refresh_id: int,
     late: str = "drop",
+    fact_mark=None,
 ) -> int:
-    """Append new timestamps of `column` to the date dimension at `dim_path`."""
+    """Append to a date dimension what one refresh per load of the batch adds.
+
+    late="drop": the refresh after load p adds the distinct timestamps above the
+    dimension's largest datetime at that moment. That mark is the stored mark
+    raised by every timestamp seen before p, since any timestamp above the running
+    mark enters. So a timestamp enters at the earliest refresh that sees it if it
+    lies above the mark in force before that refresh, and never later.
+
+    late="keep": each refresh adds every timestamp the dimension lacks, so a
+    timestamp enters at its earliest refresh unless already held. Rows the fact
+    has taken (loaded at or before its mark) were seen by earlier refreshes, so
+    only later rows are read.
+
+    Returns the number of rows appended.
+    """
     existing = read_date_dim(spark, dim_path)
-    stamps = raw.select(F.col(column).alias("datetime")).where(F.col("datetime").isNotNull())
+    rows = batch.rows
+    if late == "keep" and fact_mark is not None:
+        rows = rows.where(F.col("load_timestamp") > ntz_literal(fact_mark))
+    stamps = rows.select(F.col(column).alias("datetime"), "refresh_pos", REFRESH_COLUMN).where(
+        F.col("datetime").isNotNull()
+    )
     if late == "drop":
         mark = high_water_mark(existing, "datetime")
         if mark is not None:
             stamps = stamps.where(F.col("datetime") > ntz_literal(mark))
-        new = stamps.distinct()
+        stamps = stamps.persist(StorageLevel.MEMORY_AND_DISK)
+        # Largest candidate timestamp per refresh: one small row per load.
+        maxima = {
+            r.refresh_pos: r.mx
+            for r in stamps.groupBy("refresh_pos").agg(F.max("datetime").alias("mx")).collect()
+        }
+        thresholds = _prefix_thresholds(spark, maxima, batch.positions, mark)
+        new = _first_seen(stamps).join(thresholds, "refresh_pos", "inner").where(
+            F.col("threshold").isNull() | (F.col("datetime") > F.col("threshold"))
+        )
     elif late == "keep":
-        new = stamps.distinct().join(existing.select("datetime"), "datetime", "left_anti")
+        new = _first_seen(stamps).join(existing.select("datetime"), "datetime", "left_anti")
     else:
         raise ValueError(f"late must be 'drop' or 'keep', not {late!r}")
-    return append_if_any(date_dimension_rows(new), dim_path, refresh_id)
+    try:
+        return append_by_refresh(date_dimension_rows_with_refresh(new), dim_path)
+    finally:
+        stamps.unpersist()
+
+
+def date_dimension_rows_with_refresh(stamps: DataFrame) -> DataFrame:
+    """Date dimension rows of `stamps.datetime`, keeping the `refresh_id` column."""
+    return stamps.select(
+        datetime_key("datetime").alias("datetime_id"),
+        "datetime",
+        *calendar_parts("datetime"),
+        REFRESH_COLUMN,
+    )
+
+
+def refresh_fact(spark: SparkSession, batch: RefreshBatch, paths: MartPaths, codes: CodeLists, fact_mark) -> int:
+    """Append to the fact what one refresh per load of the batch adds.
+
+    The refresh after load p takes raw rows loaded strictly after the fact's
+    largest load_timestamp at that moment, keeps valid trips whose timestamps are
+    in the dimensions, and moves the mark to the largest stamp it appended. A
+    timestamp's dimension membership is settled at the earliest refresh that sees
+    it, so a row's validity does not depend on which refresh looks at it; the
+    mark in force before refresh p is the stored mark raised by the largest valid
+    stamp of every earlier refresh. A valid row is appended by the earliest
+    refresh that sees it if its stamp lies above that mark, and never later.
+    """
+    rows = batch.rows
+    if fact_mark is not None:
+        rows = rows.where(F.col("load_timestamp") > ntz_literal(fact_mark))
+    valid = clean_trips(rows, codes.payment, codes.rate, codes.zone)
+    valid = valid.join(
+        read_date_dim(spark, paths.pickup_dim).select(F.col("datetime").alias(PICKUP)).distinct(),
+        PICKUP,
+        "left_semi",
+    ).join(
+        read_date_dim(spark, paths.dropoff_dim).select(F.col("datetime").alias(DROPOFF)).distinct(),
+        DROPOFF,
+        "left_semi",
+    )
+    keyed = project_fact_columns_with(valid).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        maxima = {
+            r.refresh_pos: r.mx
+            for r in keyed.groupBy("refresh_pos").agg(F.max("load_timestamp").alias("mx")).collect()
+        }
+        thresholds = _prefix_thresholds(spark, maxima, batch.positions, fact_mark)
+        new = (
+            keyed.join(thresholds, "refresh_pos", "inner")
+            .where(F.col("threshold").isNull() | (F.col("load_timestamp") > F.col("threshold")))
+            .select(*FACT_COLUMNS, REFRESH_COLUMN)
+            .distinct()
+        )
+        return append_by_refresh(new, paths.fact)
+    finally:
+        keyed.unpersist()
+
+
+def project_fact_columns_with(trips: DataFrame) -> DataFrame:
+    """Fact columns with the timestamps replaced by keys, keeping the refresh columns."""
+    return trips.select(
+        *[
+            datetime_key(PICKUP).alias(c) if c == "pickup_datetime_id"
+            else datetime_key(DROPOFF).alias(c) if c == "dropoff_datetime_id"
+            else F.col(c)
+            for c in FACT_COLUMNS
+        ],
+        "refresh_pos",
+        REFRESH_COLUMN,
+    )
 
 
 def refresh_star(
-    spark: SparkSession, paths: MartPaths, codes: CodeLists, refresh_id: int, late: str = "drop"
+    spark: SparkSession,
+    paths: MartPaths,
+    codes: CodeLists,
+    load_ids: list[int] | int,
+    late: str = "drop",
 ) -> dict[str, int]:
-    """One refresh: both date dimensions, then the fact. Returns rows appended per table."""
+    """Refresh both date dimensions, then the fact, as one refresh after each load.
+
+    Given one load this is a single refresh; given several it is their sequence,
+    computed in one pass per table (see the two steps above). Marks are read from
+    the target tables, the dimensions are written before the fact, rows are only
+    appended, and a rerun with nothing new appends nothing. Returns the rows
+    appended per table.
+    """
+    ids = [load_ids] if isinstance(load_ids, int) else list(load_ids)
+    batch = refresh_batch(spark, paths, ids)
     fact_mark = high_water_mark(read_fact(spark, paths.fact), "load_timestamp")
-    # Raw rows the fact has not taken yet; the load log limits the scan to their runs.
-    delta = read_raw_table(spark, paths.raw, after_stamp=fact_mark)
-    # A full raw scan is only needed by the event-time mark, which may admit rows of
-    # any run; with late="keep" every earlier run's stamps are already held.
-    dim_source = read_raw_table(spark, paths.raw) if late == "drop" else delta
     added = {
-        "pickup": refresh_date_dimension(spark, dim_source, paths.pickup_dim, PICKUP, refresh_id, late),
-        "dropoff": refresh_date_dimension(spark, dim_source, paths.dropoff_dim, DROPOFF, refresh_id, late),
+        "pickup": refresh_date_dimension(spark, batch, paths.pickup_dim, PICKUP, late, fact_mark),
+        "dropoff": refresh_date_dimension(spark, batch, paths.dropoff_dim, DROPOFF, late, fact_mark),
     }
-    new_trips = fct_trips(
-        delta,
-        codes.payment,
-        codes.rate,
-        codes.zone,
-        pickup_dim=read_date_dim(spark, paths.pickup_dim),
-        dropoff_dim=read_date_dim(spark, paths.dropoff_dim),
-    )
-    added["fact"] = append_if_any(new_trips, paths.fact, refresh_id)
+    added["fact"] = refresh_fact(spark, batch, paths, codes, fact_mark)
     return added
 
 
@@ -190,11 +348,23 @@ def run_incremental(
     codes: CodeLists,
     paths: MartPaths,
     late: str = "drop",
+    per_load: bool = False,
 ) -> None:
-    """Take every load run in order: ingest it, then refresh the star schema."""
-    for run in ordered_loads(file_loads):
-        ingest_trip_files(spark, landed, file_loads, paths.raw, load_ids=[run.load_id])
-        refresh_star(spark, paths, codes, run.load_id, late)
+    """Run every pending load and a star refresh after each one, in load order.
+
+    With `per_load` each load is ingested and refreshed in turn, as loads arrive
+    in production. Otherwise all pending loads are ingested by one job and the
+    refreshes after each of them are computed by one batch refresh, which gives
+    the same tables.
+    """
+    runs = ordered_loads(file_loads)
+    if per_load:
+        for run in runs:
+            ingest_trip_files(spark, landed, file_loads, paths.raw, load_ids=[run.load_id])
+            refresh_star(spark, paths, codes, run.load_id, late)
+        return
+    ingest_trip_files(spark, landed, file_loads, paths.raw)
+    refresh_star(spark, paths, codes, [r.load_id for r in runs], late)
 
 
 class FailedChecks(RuntimeError):
@@ -219,14 +389,19 @@ def refresh_trip_mart(
     paths: MartPaths,
     on_failure: str = "raise",
     late: str = "drop",
+    per_load: bool = True,
 ) -> None:
-    """End-to-end run per load: ingest, code dimensions, star refresh, checks, reports.
+    """End-to-end run: ingest, code dimensions, star refresh, checks, reports.
 
-    A failed dimension or fact check stops the run before the reports unless
+    With `per_load` every pending load gets its own run, in load order. Otherwise
+    all pending loads are caught up at once: one ingest, one batch refresh (the
+    same tables as one refresh per load), then the checks and reports once. A
+    failed dimension or fact check stops a run before its reports unless
     `on_failure="warn"`; raw-table checks only report.
     """
-    for run in ordered_loads(file_loads):
-        ingest_trip_files(spark, landed, file_loads, paths.raw, load_ids=[run.load_id])
+    runs = [r.load_id for r in ordered_loads(file_loads)]
+    for ids in ([[i] for i in runs] if per_load else [runs]):
+        ingest_trip_files(spark, landed, file_loads, paths.raw, load_ids=ids)
         write_replace(dim_payment_type(payment_types), paths.table("dim_payment_type"))
         write_replace(dim_rate_code(rate_codes), paths.table("dim_rate_code"))
         write_replace(dim_taxi_zone(taxi_zones), paths.table("dim_taxi_zone"))
@@ -235,30 +410,37 @@ def refresh_trip_mart(
             read_or_empty(spark, paths.table("dim_rate_code"), CODE_LIST_SCHEMA),
             spark.read.parquet(paths.table("dim_taxi_zone")),
         )
-        refresh_star(spark, paths, codes, run.load_id, late)
-        fact = read_fact(spark, paths.fact)
-        pickup = read_date_dim(spark, paths.pickup_dim)
-        dropoff = read_date_dim(spark, paths.dropoff_dim)
-        summary = quality_summary(
-            read_raw_table(spark, paths.raw), pickup, dropoff, codes.zone, codes.rate, codes.payment, fact
-        )
-        write_replace(summary, paths.table("quality_summary"))
-        failed = (
-            spark.read.schema(QUALITY_SUMMARY_SCHEMA)
-            .parquet(paths.table("quality_summary"))
-            .where(~F.col("passed") & F.col("table_name").isin(BLOCKING_TABLES))
-            .select("table_name", "column_name", "check_name", "failures")
-            .collect()
-        )
-        if failed and on_failure != "warn":
-            names = ", ".join(f"{r.table_name}.{r.column_name} {r.check_name}" for r in failed)
-            raise FailedChecks(f"load {run.load_id}: failed checks: {names}")
-        write_replace(reports.trips_per_payment_method(fact, codes.payment), paths.table(REPORT_TABLES[0]))
-        write_replace(reports.total_amount_per_zone(fact, codes.zone), paths.table(REPORT_TABLES[1]))
-        write_replace(reports.total_amount_per_month(fact, pickup), paths.table(REPORT_TABLES[2]))
-        write_replace(
-            reports.average_trip_duration_per_hour(fact, pickup, dropoff), paths.table(REPORT_TABLES[3])
-        )
+        refresh_star(spark, paths, codes, ids, late)
+        publish_checks_and_reports(spark, paths, codes, on_failure, label=f"loads {ids[0]}..{ids[-1]}")
+
+
+def publish_checks_and_reports(
+    spark: SparkSession, paths: MartPaths, codes: CodeLists, on_failure: str = "raise", label: str = ""
+) -> None:
+    """Write the 27-check summary, stop on a failed blocking check, then replace the reports."""
+    fact = read_fact(spark, paths.fact)
+    pickup = read_date_dim(spark, paths.pickup_dim)
+    dropoff = read_date_dim(spark, paths.dropoff_dim)
+    summary = quality_summary(
+        read_raw_table(spark, paths.raw), pickup, dropoff, codes.zone, codes.rate, codes.payment, fact
+    )
+    write_replace(summary, paths.table("quality_summary"))
+    failed = (
+        spark.read.schema(QUALITY_SUMMARY_SCHEMA)
+        .parquet(paths.table("quality_summary"))
+        .where(~F.col("passed") & F.col("table_name").isin(BLOCKING_TABLES))
+        .select("table_name", "column_name", "check_name", "failures")
+        .collect()
+    )
+    if failed and on_failure != "warn":
+        names = ", ".join(f"{r.table_name}.{r.column_name} {r.check_name}" for r in failed)
+        raise FailedChecks(f"{label}: failed checks: {names}")
+    write_replace(reports.trips_per_payment_method(fact, codes.payment), paths.table(REPORT_TABLES[0]))
+    write_replace(reports.total_amount_per_zone(fact, codes.zone), paths.table(REPORT_TABLES[1]))
+    write_replace(reports.total_amount_per_month(fact, pickup), paths.table(REPORT_TABLES[2]))
+    write_replace(
+        reports.average_trip_duration_per_hour(fact, pickup, dropoff), paths.table(REPORT_TABLES[3])
+    )
 
 
 def refresh_marks(spark: SparkSession, paths: MartPaths) -> DataFrame:
