@@ -53,7 +53,7 @@ def stamp_batch_time(rows: DataFrame) -> DataFrame:
     Every row of one batch, and so of one file, shares it; UTC never runs
     backwards at a daylight-saving change.
     """
-    return rows.withColumn("load_timestamp", F.convert_timezone(F.lit("UTC"), F.current_timestamp()))
+    return rows.withColumn("load_timestamp", F.convert_timezone(None, F.lit("UTC"), F.current_timestamp()))
 
 
 def stream_ingest_trip_files(
