@@ -46,6 +46,7 @@ from tripmart.schemas import (
     QUALITY_SUMMARY_SCHEMA,
     RAW_COLUMNS,
 )
+from tripmart.session import small_frame
 from tripmart.sources.tables import REFRESH_COLUMN, read_growing_table, read_or_empty, write_replace
 
 
@@ -125,7 +126,8 @@ def append_by_refresh(df: DataFrame, path: str) -> int:
 def _prefix_thresholds(spark: SparkSession, maxima: dict[int, object], positions: list[int], start):
     """Mark in force before each refresh position: max(start, maxima of earlier positions).
 
-    One row per refresh in the batch, so it is built on the driver and broadcast.
+    One row per refresh in the batch, so it is built on the driver and broadcast
+    within the size bound.
     """
     rows, mark = [], start
     for pos in positions:
@@ -133,7 +135,7 @@ def _prefix_thresholds(spark: SparkSession, maxima: dict[int, object], positions
         m = maxima.get(pos)
         if m is not None and (mark is None or m > mark):
             mark = m
-    return F.broadcast(spark.createDataFrame(rows, "refresh_pos int, threshold timestamp_ntz"))
+    return small_frame(spark, rows, "refresh_pos int, threshold timestamp_ntz")
 
 
 @dataclass(frozen=True)
@@ -166,11 +168,10 @@ def refresh_batch(spark: SparkSession, paths: MartPaths, load_ids: list[int]) ->
     pos = {load_id: k for k, load_id in enumerate(order)}
     batch = sorted(set(load_ids), key=lambda i: pos[i])
     first, last = pos[batch[0]], pos[batch[-1]]
-    placement = F.broadcast(
-        spark.createDataFrame(
-            [(i, max(k, first), order[max(k, first)]) for i, k in pos.items() if k <= last],
-            f"{REFRESH_COLUMN} long, refresh_pos int, target long",
-        )
+    placement = small_frame(
+        spark,
+        [(i, max(k, first), order[max(k, first)]) for i, k in pos.items() if k <= last],
+        f"{REFRESH_COLUMN} long, refresh_pos int, target long",
     )
     raw = read_raw_table(spark, paths.raw, keep_refresh_id=True)
     rows = raw.join(placement, REFRESH_COLUMN, "inner").select(

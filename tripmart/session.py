@@ -49,3 +49,9 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after checking the size; otherwise leave the join to a shuffle."""
     return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def small_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A DataFrame of driver-side control rows (one per load), broadcast if within the bound."""
+    df = spark.createDataFrame(rows, schema)
+    return F.broadcast(df) if len(rows) <= BROADCAST_MAX_ROWS else df
