@@ -130,8 +130,12 @@ def ingest_trip_files(
         firsts = runs.where(F.col("first_load")).select(
             "source_file", F.col("load_id").alias(REFRESH_COLUMN), "load_timestamp"
         )
-        rows = landed.join(broadcast_if_small(firsts), "source_file", "inner").select(
-            *RAW_COLUMNS, REFRESH_COLUMN
+        # The named files, as a literal list the scan can use to skip other files' data.
+        files = [r.source_file for r in run_rows if r.first_load]
+        rows = (
+            landed.where(F.col("source_file").isin(files))
+            .join(broadcast_if_small(firsts), "source_file", "inner")
+            .select(*RAW_COLUMNS, REFRESH_COLUMN)
         )
         (
             rows.write.mode("overwrite")

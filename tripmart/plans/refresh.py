@@ -180,6 +180,15 @@ def refresh_batch(spark: SparkSession, paths: MartPaths, load_ids: list[int]) ->
     return RefreshBatch(rows, [pos[i] for i in batch])
 
 
+def stamps_between(dim: DataFrame, lo, hi) -> DataFrame:
+    """Dimension rows with `datetime` in [lo, hi].
+
+    Literal bounds reach the Parquet scan, so a refresh reads only the row groups
+    of the dimension that can match its new rows instead of shuffling all of it.
+    """
+    return dim.where((F.col("datetime") >= ntz_literal(lo)) & (F.col("datetime") <= ntz_literal(hi)))
+
+
 def _first_seen(stamps: DataFrame) -> DataFrame:
     """One row per distinct `datetime` with the earliest refresh that sees it."""
     first = F.min(F.struct("refresh_pos", REFRESH_COLUMN)).alias("first")
@@ -233,7 +242,11 @@ def refresh_date_dimension(
             F.col("threshold").isNull() | (F.col("datetime") > F.col("threshold"))
         )
     elif late == "keep":
-        new = _first_seen(stamps).join(existing.select("datetime"), "datetime", "left_anti")
+        span = stamps.agg(F.min("datetime"), F.max("datetime")).first()
+        if span[0] is None:
+            return 0
+        held = stamps_between(existing, span[0], span[1]).select("datetime")
+        new = _first_seen(stamps).join(held, "datetime", "left_anti")
     else:
         raise ValueError(f"late must be 'drop' or 'keep', not {late!r}")
     try:
@@ -268,15 +281,13 @@ def refresh_fact(spark: SparkSession, batch: RefreshBatch, paths: MartPaths, cod
     if fact_mark is not None:
         rows = rows.where(F.col("load_timestamp") > ntz_literal(fact_mark))
     valid = clean_trips(rows, codes.payment, codes.rate, codes.zone)
-    valid = valid.join(
-        read_date_dim(spark, paths.pickup_dim).select(F.col("datetime").alias(PICKUP)).distinct(),
-        PICKUP,
-        "left_semi",
-    ).join(
-        read_date_dim(spark, paths.dropoff_dim).select(F.col("datetime").alias(DROPOFF)).distinct(),
-        DROPOFF,
-        "left_semi",
-    )
+    span = valid.agg(F.min(PICKUP), F.max(PICKUP), F.min(DROPOFF), F.max(DROPOFF)).first()
+    if span[0] is None:
+        return 0
+    bounds = [(PICKUP, paths.pickup_dim, span[0], span[1]), (DROPOFF, paths.dropoff_dim, span[2], span[3])]
+    for col, path, lo, hi in bounds:
+        held = stamps_between(read_date_dim(spark, path), lo, hi).select(F.col("datetime").alias(col))
+        valid = valid.join(held.distinct(), col, "left_semi")
     keyed = project_fact_columns_with(valid).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         maxima = {
