@@ -8,13 +8,13 @@ import tempfile
 import pytest
 
 from trip_rows import T, landed_frame, landed_row, payment_types, rate_codes, raw_frame, taxi_zones, trip
-from tripmart.functions.columns import datetime_key, minutes_crossed, to_timestamp_ntz
+from tripmart.functions.columns import datetime_key, minutes_crossed, stamp_load_time, to_timestamp_ntz
 from tripmart.operators import reports, star
 from tripmart.plans import refresh
 from tripmart.schemas import FILE_LOADS_SCHEMA, ZONE_LIST_SCHEMA
 from tripmart.session import new_run_dir
 from tripmart.sources.tables import load_lookup_csv
-from tripmart.sources.trip_files import cast_trip_columns
+from tripmart.sources.trip_files import cast_trip_columns, discover_new_files, list_landed_files
 
 
 def test_zone_csv_keeps_na_text_and_quotes(spark):
@@ -104,3 +104,22 @@ def test_mart_stops_before_reports_on_a_failed_check(spark):
     report = spark.read.parquet(warned.table("total_amount_per_zone")).collect()
     # Keyed by millisecond, the two trips become one fact row.
     assert [(r.zone, r.total_amount) for r in report] == [("Field", 13.5)]
+
+
+def test_file_listing_tells_new_files_from_landed_ones(spark):
+    folder = tempfile.mkdtemp(prefix="listing-")
+    for name in ["yellow_tripdata_2024-01.parquet", "yellow_tripdata_2024-02.parquet", "notes.txt"]:
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(b"made up for the test")
+    candidates = list_landed_files(spark, folder)
+    landed = spark.createDataFrame([("yellow_tripdata_2024-01.parquet",)], "file_name string")
+    new = [r.file_name for r in discover_new_files(candidates, landed).collect()]
+    assert new == ["yellow_tripdata_2024-02.parquet"]
+
+
+def test_stamp_load_time_shares_one_value(spark):
+    df = spark.range(3)
+    fixed = stamp_load_time(df, T(2024, 2, 1, 4)).select("load_timestamp").distinct().collect()
+    assert [r[0] for r in fixed] == [T(2024, 2, 1, 4)]
+    now = stamp_load_time(df).select("load_timestamp").distinct().collect()
+    assert len(now) == 1 and now[0][0] is not None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from trip_rows import T, landed_row
 from tripmart.schemas import CURRENT_LAYOUT
 from tripmart.session import new_run_dir
+from tripmart.sources.trip_files import read_lagged_month
 from tripmart.streaming.ingest_stream import read_streamed_raw, stream_ingest_trip_files
 
 _ARROW = pa.schema(
@@ -81,3 +83,12 @@ def test_each_file_once_across_restarts(spark):
     }
     assert all(v[1] == 1 for v in per_file.values())
     assert raw.where("load_timestamp IS NULL").count() == 0
+
+
+def test_lagged_month_read_prunes_by_file_name(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    _land(landing, "2023-12", 2)
+    _land(landing, "2024-01", 3)
+    rows = read_lagged_month(spark, landing, CURRENT_LAYOUT, dt.date(2024, 6, 30)).collect()
+    assert {r.source_file for r in rows} == {"yellow_tripdata_2024-01.part-00000.parquet"}
+    assert len(rows) == 4

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegerType, LongType, StringType
 
@@ -131,3 +131,44 @@ def dollars_from_cents(c: str | Column) -> Column:
 def ntz_literal(value: dt.datetime) -> Column:
     """A wall-clock TIMESTAMP_NTZ literal; never passes through a time zone."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+# DataFrame forms of the expressions above, for use as plain transforms.
+
+
+def normalize_timestamps(df: DataFrame, cols: list[str], unit: str = "microseconds") -> DataFrame:
+    """Converts each of `cols` to TIMESTAMP_NTZ from its stored type."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return df.withColumns({c: to_timestamp_ntz(c, types[c], unit) for c in cols})
+
+
+def add_surrogate_key(df: DataFrame, col: str, name: str) -> DataFrame:
+    """Adds `name`, the MD5 key of timestamp `col`."""
+    return df.withColumn(name, datetime_key(col))
+
+
+def add_calendar_parts(df: DataFrame, col: str) -> DataFrame:
+    """Adds year, month, day, weekday, hour, minute and second of timestamp `col`."""
+    return df.select("*", *calendar_parts(col))
+
+
+def add_duration_minutes(df: DataFrame, start: str, end: str, name: str = "duration_minutes") -> DataFrame:
+    """Adds the whole minutes between `start` and `end`, counting boundaries crossed."""
+    return df.withColumn(name, minutes_crossed(start, end))
+
+
+def add_month_name(df: DataFrame, col: str, name: str = "month_name") -> DataFrame:
+    """Adds the three-letter label of month number `col`."""
+    return df.withColumn(name, month_name(col))
+
+
+def stamp_load_time(df: DataFrame, load_ts: dt.datetime | None = None) -> DataFrame:
+    """Adds `load_timestamp`, one value shared by every row of the load.
+
+    Without `load_ts` it is the query's current time as a UTC wall-clock value
+    (a streaming query takes it per micro-batch); UTC never runs backwards at a
+    daylight-saving change.
+    """
+    if load_ts is not None:
+        return df.withColumn("load_timestamp", ntz_literal(load_ts))
+    return df.withColumn("load_timestamp", F.convert_timezone(None, F.lit("UTC"), F.current_timestamp()))

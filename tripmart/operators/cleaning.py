@@ -67,23 +67,76 @@ def _ids(df: DataFrame, key: str, alias: str) -> DataFrame:
     return broadcast_if_small(df.select(F.col(key).alias(alias)).where(F.col(alias).isNotNull()))
 
 
+def filter_timestamp_present(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose timestamp `col` is not NULL."""
+    return df.where(F.col(col).isNotNull())
+
+
+def filter_positive_distance(trips: DataFrame) -> DataFrame:
+    return trips.where(distance_ok())
+
+
+def filter_time_order(trips: DataFrame) -> DataFrame:
+    return trips.where(time_order_ok())
+
+
+def filter_nonnegative_amounts(trips: DataFrame) -> DataFrame:
+    return trips.where(amounts_ok())
+
+
+def filter_no_cash_tips(trips_with_payment: DataFrame) -> DataFrame:
+    """Drops cash trips with a tip; needs the `payment_name` that `join_payment_type` adds."""
+    return trips_with_payment.where(not_cash_tip())
+
+
+def join_payment_type(trips: DataFrame, payment_dim: DataFrame) -> DataFrame:
+    """Inner join on the payment code, adding `payment_name`; unknown or NULL codes drop."""
+    payments = broadcast_if_small(
+        payment_dim.select(F.col("id").alias("payment_type"), F.col("name").alias("payment_name"))
+    )
+    return trips.join(payments, "payment_type", "inner")
+
+
+def join_rate_code(trips: DataFrame, rate_dim: DataFrame) -> DataFrame:
+    """Keeps trips whose rate code is listed; adds no column."""
+    return trips.join(_ids(rate_dim, "id", "ratecodeid"), "ratecodeid", "left_semi")
+
+
+def join_zones(trips: DataFrame, zone_dim: DataFrame) -> DataFrame:
+    """Keeps trips whose pickup and dropoff zones are both listed (one dimension, two roles)."""
+    trips = trips.join(_ids(zone_dim, "location_id", "pulocationid"), "pulocationid", "left_semi")
+    return trips.join(_ids(zone_dim, "location_id", "dolocationid"), "dolocationid", "left_semi")
+
+
+def join_dates_by_timestamp(trips: DataFrame, pickup_times: DataFrame, dropoff_times: DataFrame) -> DataFrame:
+    """Keeps trips whose pickup and dropoff times are held by the date dimensions.
+
+    Takes one-column `datetime` tables. The dimensions grow with the trips, so
+    these are shuffle joins; no broadcast is hinted.
+    """
+    trips = trips.join(
+        pickup_times.select(F.col("datetime").alias("tpep_pickup_datetime")).distinct(),
+        "tpep_pickup_datetime",
+        "left_semi",
+    )
+    return trips.join(
+        dropoff_times.select(F.col("datetime").alias("tpep_dropoff_datetime")).distinct(),
+        "tpep_dropoff_datetime",
+        "left_semi",
+    )
+
+
 def clean_trips(
     raw: DataFrame, payment_dim: DataFrame, rate_dim: DataFrame, zone_dim: DataFrame
 ) -> DataFrame:
     """Raw rows that pass every cleaning rule, with the payment label attached.
 
-    Row rules run first so they are pushed to the scan; the code joins follow in
-    the order cheapest first: payment (supplies the label), rate, pickup zone,
-    dropoff zone.
+    Row rules run first so they are pushed to the scan; the code joins follow:
+    payment (supplies the label), rate, pickup zone, dropoff zone.
     """
-    payments = broadcast_if_small(
-        payment_dim.select(F.col("id").alias("payment_type"), F.col("name").alias("payment_name"))
-    )
-    t = raw.where(row_rules_ok()).join(payments, "payment_type", "inner")
-    t = t.join(_ids(rate_dim, "id", "ratecodeid"), "ratecodeid", "left_semi")
-    t = t.join(_ids(zone_dim, "location_id", "pulocationid"), "pulocationid", "left_semi")
-    t = t.join(_ids(zone_dim, "location_id", "dolocationid"), "dolocationid", "left_semi")
-    return t.where(not_cash_tip())
+    trips = filter_nonnegative_amounts(filter_time_order(filter_positive_distance(raw)))
+    trips = join_zones(join_rate_code(join_payment_type(trips, payment_dim), rate_dim), zone_dim)
+    return filter_no_cash_tips(trips)
 
 
 def flag_rule_failures(

@@ -64,17 +64,26 @@ def check_passenger_limit(fact: DataFrame, limit: int = 10) -> DataFrame:
     return fact.where(F.col("passenger_count") > limit)
 
 
-def cash_payment_id(payment_dim: DataFrame) -> Column:
-    """Id of the payment label that reads CASH upper-cased, as a scalar subquery.
+def lookup_id(dim: DataFrame, label: str) -> Column:
+    """Id of the dimension row whose `name`, upper-cased, equals `label`, as a scalar subquery.
 
-    NULL when no label matches; the query fails when several do.
+    NULL when no row matches; the query fails when several do.
     """
-    return payment_dim.where(F.upper(F.col("name")) == F.lit(CASH_LABEL)).select("id").scalar()
+    return dim.where(F.upper(F.col("name")) == F.lit(label)).select("id").scalar()
+
+
+def cash_payment_id(payment_dim: DataFrame) -> Column:
+    return lookup_id(payment_dim, CASH_LABEL)
+
+
+def filter_by_lookup_label(df: DataFrame, col: str, dim: DataFrame, label: str) -> DataFrame:
+    """Rows whose code `col` equals the id the label `label` has in `dim`."""
+    return df.where(F.col(col) == lookup_id(dim, label))
 
 
 def check_no_cash_tips(df: DataFrame, payment_dim: DataFrame) -> DataFrame:
     """Cash trips (code found by label) with a tip above zero."""
-    return df.where((F.col("payment_type") == cash_payment_id(payment_dim)) & (F.col("tip_amount") > 0))
+    return filter_by_lookup_label(df, "payment_type", payment_dim, CASH_LABEL).where(F.col("tip_amount") > 0)
 
 
 def _rows(table: str, agg: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:

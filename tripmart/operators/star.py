@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import calendar_parts, datetime_key
-from tripmart.operators.cleaning import clean_trips
+from tripmart.functions.columns import add_calendar_parts, add_surrogate_key, datetime_key
+from tripmart.operators.cleaning import clean_trips, filter_timestamp_present, join_dates_by_timestamp
 from tripmart.schemas import DATE_DIM_COLUMNS, DIM_ZONE_COLUMNS, FACT_COLUMNS
 
 PICKUP = "tpep_pickup_datetime"
@@ -41,14 +41,22 @@ def dim_taxi_zone(taxi_zones: DataFrame) -> DataFrame:
 
 def distinct_timestamps(raw: DataFrame, col: str) -> DataFrame:
     """One row per distinct non-NULL value of `col`, named `datetime`."""
-    return raw.select(F.col(col).alias("datetime")).where(F.col("datetime").isNotNull()).distinct()
+    return filter_timestamp_present(raw.select(F.col(col).alias("datetime")), "datetime").distinct()
+
+
+def distinct_trips(trips: DataFrame) -> DataFrame:
+    """Removes rows equal in every column, the load stamp included.
+
+    Planned as a partial aggregate before the shuffle, so exact copies collapse
+    inside each task and a heavily repeated row costs one shuffled row per task.
+    """
+    return trips.distinct()
 
 
 def date_dimension_rows(stamps: DataFrame) -> DataFrame:
     """Key and calendar parts for each row of a one-column `datetime` table."""
-    return stamps.select(
-        datetime_key("datetime").alias("datetime_id"), "datetime", *calendar_parts("datetime")
-    ).select(*DATE_DIM_COLUMNS)
+    keyed = add_calendar_parts(add_surrogate_key(stamps, "datetime", "datetime_id"), "datetime")
+    return keyed.select(*DATE_DIM_COLUMNS)
 
 
 def dim_pickup_date(raw: DataFrame) -> DataFrame:
@@ -81,23 +89,13 @@ def fct_trips(
 ) -> DataFrame:
     """Cleaned, deduplicated, keyed trips.
 
-    With date dimensions given, a trip is kept only if both its timestamps are in
-    them (an incremental refresh, where a dimension may lack a late timestamp).
+    With both date dimensions given, a trip is kept only if both its timestamps
+    are in them (an incremental refresh, where a dimension may lack a late one).
     A one-pass build over the whole raw table passes none: its dimensions hold
     every non-NULL timestamp of the raw table, and the time-order rule already
     requires both timestamps, so those two large joins could never drop a row.
-
-    `distinct()` is planned as a partial aggregate before the shuffle, so exact
-    copies collapse inside each task and a heavily repeated row costs one shuffled
-    row per task.
     """
     trips = clean_trips(raw, payment_dim, rate_dim, zone_dim)
-    if pickup_dim is not None:
-        trips = trips.join(
-            pickup_dim.select(F.col("datetime").alias(PICKUP)).distinct(), PICKUP, "left_semi"
-        )
-    if dropoff_dim is not None:
-        trips = trips.join(
-            dropoff_dim.select(F.col("datetime").alias(DROPOFF)).distinct(), DROPOFF, "left_semi"
-        )
-    return project_fact_columns(trips).distinct()
+    if pickup_dim is not None and dropoff_dim is not None:
+        trips = join_dates_by_timestamp(trips, pickup_dim, dropoff_dim)
+    return distinct_trips(project_fact_columns(trips))

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.columns import calendar_parts, datetime_key, ntz_literal
 from tripmart.operators import reports
-from tripmart.operators.cleaning import clean_trips
+from tripmart.operators.cleaning import clean_trips, join_dates_by_timestamp
 from tripmart.operators.quality import BLOCKING_TABLES, quality_summary
 from tripmart.operators.star import DROPOFF, PICKUP, dim_payment_type, dim_rate_code, dim_taxi_zone
 from tripmart.plans.ingest import ingest_trip_files, read_load_log, read_raw_table
@@ -106,6 +106,16 @@ def high_water_mark(df: DataFrame, col: str):
     return df.agg(F.max(col)).first()[0]
 
 
+def filter_after_event_mark(df: DataFrame, mark, col: str) -> DataFrame:
+    """Rows whose `col` is strictly above a dimension's mark; all rows when the mark is NULL."""
+    return df if mark is None else df.where(F.col(col) > ntz_literal(mark))
+
+
+def filter_after_load_mark(raw: DataFrame, mark) -> DataFrame:
+    """Raw rows loaded strictly after the fact's mark; all rows when the mark is NULL."""
+    return raw if mark is None else raw.where(F.col("load_timestamp") > ntz_literal(mark))
+
+
 def append_by_refresh(df: DataFrame, path: str) -> int:
     """Append rows under their `refresh_id` partition folders unless there are none.
 
@@ -221,17 +231,13 @@ def refresh_date_dimension(
     Returns the number of rows appended.
     """
     existing = read_date_dim(spark, dim_path)
-    rows = batch.rows
-    if late == "keep" and fact_mark is not None:
-        rows = rows.where(F.col("load_timestamp") > ntz_literal(fact_mark))
+    rows = filter_after_load_mark(batch.rows, fact_mark) if late == "keep" else batch.rows
     stamps = rows.select(F.col(column).alias("datetime"), "refresh_pos", REFRESH_COLUMN).where(
         F.col("datetime").isNotNull()
     )
     if late == "drop":
         mark = high_water_mark(existing, "datetime")
-        if mark is not None:
-            stamps = stamps.where(F.col("datetime") > ntz_literal(mark))
-        stamps = stamps.persist(StorageLevel.MEMORY_AND_DISK)
+        stamps = filter_after_event_mark(stamps, mark, "datetime").persist(StorageLevel.MEMORY_AND_DISK)
         # Largest candidate timestamp per refresh: one small row per load.
         maxima = {
             r.refresh_pos: r.mx
@@ -277,17 +283,16 @@ def refresh_fact(spark: SparkSession, batch: RefreshBatch, paths: MartPaths, cod
     stamp of every earlier refresh. A valid row is appended by the earliest
     refresh that sees it if its stamp lies above that mark, and never later.
     """
-    rows = batch.rows
-    if fact_mark is not None:
-        rows = rows.where(F.col("load_timestamp") > ntz_literal(fact_mark))
+    rows = filter_after_load_mark(batch.rows, fact_mark)
     valid = clean_trips(rows, codes.payment, codes.rate, codes.zone)
     span = valid.agg(F.min(PICKUP), F.max(PICKUP), F.min(DROPOFF), F.max(DROPOFF)).first()
     if span[0] is None:
         return 0
-    bounds = [(PICKUP, paths.pickup_dim, span[0], span[1]), (DROPOFF, paths.dropoff_dim, span[2], span[3])]
-    for col, path, lo, hi in bounds:
-        held = stamps_between(read_date_dim(spark, path), lo, hi).select(F.col("datetime").alias(col))
-        valid = valid.join(held.distinct(), col, "left_semi")
+    valid = join_dates_by_timestamp(
+        valid,
+        stamps_between(read_date_dim(spark, paths.pickup_dim), span[0], span[1]),
+        stamps_between(read_date_dim(spark, paths.dropoff_dim), span[2], span[3]),
+    )
     keyed = project_fact_columns_with(valid).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         maxima = {

@@ -84,6 +84,25 @@ def lagged_month(as_of: dt.date, lag: int = 5) -> str:
     return f"{index // 12:04d}-{index % 12 + 1:02d}"
 
 
+def list_landed_files(spark: SparkSession, landing_dir: str, pattern: str = "*.parquet") -> DataFrame:
+    """Names of the files in a landing folder, from a listing only.
+
+    The binary-file source prunes the unused content column, so no file is read.
+    """
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .load(landing_dir)
+        .select(F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"))
+    )
+
+
+def discover_new_files(candidates: DataFrame, landed: DataFrame) -> DataFrame:
+    """Candidate `file_name`s that are not among the already landed ones, by exact name."""
+    return candidates.join(landed.select("file_name").distinct(), "file_name", "left_anti")
+
+
 def discover_new_trip_files(landed: DataFrame, file_loads: DataFrame) -> DataFrame:
     """Landed files that no load run has loaded yet, with their month and row count.
 

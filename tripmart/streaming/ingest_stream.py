@@ -3,7 +3,8 @@
 The landing folder is read as a file stream, one stream per physical layout
 (chosen by a file-name pattern and read with that layout's declared schema). The
 streams are cast to the raw names and types, unioned, stamped with the time the
-micro-batch is written, and appended to a Parquet sink.
+micro-batch is written (UTC wall clock, shared by every row of a file), and
+appended to a Parquet sink.
 
 Exactly once per file: the stream checkpoint records which files each batch
 took and the file sink commits each batch through its metadata log, so a stop
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripmart.functions.columns import stamp_load_time
 from tripmart.schemas import TRIP_FIELD_NAMES
 from tripmart.sources.trip_files import cast_trip_columns
 
@@ -47,15 +49,6 @@ def landed_file_stream(
     return out
 
 
-def stamp_batch_time(rows: DataFrame) -> DataFrame:
-    """Add `load_timestamp`: the micro-batch's time as a UTC wall-clock value.
-
-    Every row of one batch, and so of one file, shares it; UTC never runs
-    backwards at a daylight-saving change.
-    """
-    return rows.withColumn("load_timestamp", F.convert_timezone(None, F.lit("UTC"), F.current_timestamp()))
-
-
 def stream_ingest_trip_files(
     spark: SparkSession,
     landing_dir: str,
@@ -66,7 +59,7 @@ def stream_ingest_trip_files(
     timeout_seconds: float | None = None,
 ) -> None:
     """Append every landed file not yet ingested to the raw table, then stop."""
-    rows = stamp_batch_time(
+    rows = stamp_load_time(
         landed_file_stream(spark, landing_dir, layouts, max_files_per_trigger)
     ).select(*STREAM_COLUMNS)
     query = (
