@@ -26,6 +26,7 @@ CASES = {
         jobs.average_trip_duration_per_hour,
         sql.AVERAGE_TRIP_DURATION_PER_HOUR_SQL,
     ),
+    "zone_revenue_by_month": (jobs.zone_revenue_by_month, sql.ZONE_REVENUE_BY_MONTH_SQL),
     "fact_trip_durations": (jobs.fact_trip_durations, sql.FACT_TRIP_DURATIONS_SQL),
     "fact_trips_labeled": (jobs.fact_trips_labeled, sql.FACT_TRIPS_LABELED_SQL),
     "redelivered_trips": (jobs.redelivered_trips, sql.REDELIVERED_TRIPS_SQL),
@@ -76,6 +77,7 @@ ODD_CASES = [
     "total_amount_per_zone",
     "total_amount_per_month",
     "average_trip_duration_per_hour",
+    "zone_revenue_by_month",
     "trip_rejection_counts",
     "rejected_trip_rows",
     "quality_summary",

@@ -165,6 +165,19 @@ GROUP BY d.month
 """
 )
 
+ZONE_REVENUE_BY_MONTH_SQL = (
+    _BASE
+    + """
+SELECT z.Borough AS borough, z.Zone AS zone, z.service_zone, d.year, d.month,
+       count(*) AS total_trips,
+       CAST(sum(CAST(f.total_amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_amount
+FROM fct_trips f
+JOIN dim_pickup_date d ON d.datetime_id = f.pickup_datetime_id
+JOIN taxi_zones z ON z.LocationID = f.pulocationid
+GROUP BY 1, 2, 3, 4, 5
+"""
+)
+
 AVERAGE_TRIP_DURATION_PER_HOUR_SQL = (
     _BASE
     + """

@@ -228,6 +228,16 @@ def average_trip_duration_per_hour(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def zone_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and trips per pickup zone label and calendar month, years kept apart."""
+    s = build_star(spark, data_dir)
+    return _replace_and_read(
+        spark,
+        reports.zone_revenue_by_month(s.fact, s.pickup, s.codes.zone),
+        s.paths.table("zone_revenue_by_month"),
+    )
+
+
 def fact_trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     s = build_star(spark, data_dir)
     return reports.fact_trip_durations(s.fact, s.pickup, s.dropoff)
