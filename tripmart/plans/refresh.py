@@ -116,13 +116,22 @@ def filter_after_load_mark(raw: DataFrame, mark) -> DataFrame:
     return raw if mark is None else raw.where(F.col("load_timestamp") > ntz_literal(mark))
 
 
-def append_by_refresh(df: DataFrame, path: str) -> int:
+def append_by_refresh(df: DataFrame, path: str, cluster_by: list[str] | None = None) -> int:
     """Append rows under their `refresh_id` partition folders unless there are none.
 
+    With `cluster_by`, used when one batch covers several loads, rows are first
+    range-partitioned on (refresh_id, *cluster_by). Each task then writes a few
+    partition folders instead of every one, so a catch-up over many loads does not
+    write tasks x loads small files, and a load holding many rows still spreads
+    over several tasks. Range bounds come from a seeded sample, so a recomputed
+    task writes the same rows.
+
     The rows are persisted (memory, spilling to disk) so counting and writing
     evaluate the plan once; a lost executor recomputes its blocks from lineage.
     Returns the number of rows appended.
     """
+    if cluster_by:
+        df = df.repartitionByRange(REFRESH_COLUMN, *cluster_by)
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = df.count()
@@ -255,8 +264,9 @@ def refresh_date_dimension(
         new = _first_seen(stamps).join(held, "datetime", "left_anti")
     else:
         raise ValueError(f"late must be 'drop' or 'keep', not {late!r}")
+    cluster = ["datetime"] if len(batch.positions) > 1 else None
     try:
-        return append_by_refresh(date_dimension_rows_with_refresh(new), dim_path)
+        return append_by_refresh(date_dimension_rows_with_refresh(new), dim_path, cluster)
     finally:
         stamps.unpersist()
 
@@ -306,7 +316,8 @@ def refresh_fact(spark: SparkSession, batch: RefreshBatch, paths: MartPaths, cod
             .select(*FACT_COLUMNS, REFRESH_COLUMN)
             .distinct()
         )
-        return append_by_refresh(new, paths.fact)
+        cluster = ["pickup_datetime_id"] if len(batch.positions) > 1 else None
+        return append_by_refresh(new, paths.fact, cluster)
     finally:
         keyed.unpersist()
 
