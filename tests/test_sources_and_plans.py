@@ -8,7 +8,13 @@ import tempfile
 import pytest
 
 from trip_rows import T, landed_frame, landed_row, payment_types, rate_codes, raw_frame, taxi_zones, trip
-from tripmart.functions.columns import datetime_key, minutes_crossed, stamp_load_time, to_timestamp_ntz
+from tripmart.functions.columns import (
+    datetime_key,
+    minutes_crossed,
+    normalize_timestamps,
+    stamp_load_time,
+    to_timestamp_ntz,
+)
 from tripmart.operators import reports, star
 from tripmart.plans import refresh
 from tripmart.schemas import FILE_LOADS_SCHEMA, ZONE_LIST_SCHEMA
@@ -123,3 +129,9 @@ def test_stamp_load_time_shares_one_value(spark):
     assert [r[0] for r in fixed] == [T(2024, 2, 1, 4)]
     now = stamp_load_time(df).select("load_timestamp").distinct().collect()
     assert len(now) == 1 and now[0][0] is not None
+
+
+def test_normalize_timestamps_by_stored_type(spark):
+    df = spark.createDataFrame([(1704621659000000, "2024-01-07 10:00:59")], "a long, b string")
+    row = normalize_timestamps(df, ["a", "b"]).first()
+    assert row.a == row.b == T(2024, 1, 7, 10, 0, 59)

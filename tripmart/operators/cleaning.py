@@ -58,11 +58,6 @@ def not_cash_tip(payment_name: str = "payment_name") -> Column:
     return (F.upper(F.col(payment_name)) != F.lit(CASH_LABEL)) | (F.col("tip_amount") == 0)
 
 
-def row_rules_ok() -> Column:
-    """The three rules that need no code list; NULL counts as failing."""
-    return distance_ok() & time_order_ok() & amounts_ok()
-
-
 def _ids(df: DataFrame, key: str, alias: str) -> DataFrame:
     return broadcast_if_small(df.select(F.col(key).alias(alias)).where(F.col(alias).isNotNull()))
 

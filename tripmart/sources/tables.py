@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tripmart.schemas import CODE_LIST_SCHEMA, FILE_LOADS_SCHEMA, ZONE_LIST_SCHEMA
@@ -32,15 +31,10 @@ def with_refresh_column(schema: StructType) -> StructType:
 
 
 def read_growing_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """An append-only table written by `append_partition`, hidden column included."""
+    """An append-only table with one `refresh_id` folder per load, hidden column included."""
     return read_or_empty(spark, path, with_refresh_column(schema))
 
 
-def append_partition(df: DataFrame, path: str, refresh_id: int) -> None:
-    """Append `df` under the table's partition folder for `refresh_id`."""
-    df.write.mode("append").parquet(f"{path}/{REFRESH_COLUMN}={refresh_id}")
-
-
 def write_replace(df: DataFrame, path: str) -> None:
     """Rebuild a table in full: code dimensions, check summary and reports."""
     df.write.mode("overwrite").parquet(path)
@@ -71,8 +65,3 @@ def load_lookup_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
         .schema(schema)
         .csv(path)
     )
-
-
-def row_count_by_refresh(df: DataFrame, name: str) -> DataFrame:
-    """Rows per hidden refresh partition of a growing table, as (refresh_id, name)."""
-    return df.groupBy(REFRESH_COLUMN).agg(F.count(F.lit(1)).alias(name))
