@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
 
 import pytest
 
@@ -97,17 +98,19 @@ def _fact_row(r: dict) -> tuple:
     )
 
 
-def reenact(late: str) -> tuple[list, set, set]:
+def reenact(late: str, landed_rows=None, loads=None) -> tuple[list, set, set]:
     """One refresh after each load, literally, on Python lists."""
+    landed_rows = LANDED if landed_rows is None else landed_rows
+    loads = LOADS if loads is None else loads
     file_of = {}
-    for row in LANDED:
+    for row in landed_rows:
         file_of.setdefault(row[-1], []).append(row)
     names = ["vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
              "ratecodeid", "store_and_fwd_flag", "pulocationid", "dolocationid", "payment_type", "fare_amount",
              "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
              "congestion_surcharge", "airport_fee", "source_file"]
     raw, loaded, pick, drop, fact = [], set(), set(), set(), []
-    for _id, name, stamp in sorted(LOADS, key=lambda x: (x[2], x[0])):
+    for _id, name, stamp in sorted(loads, key=lambda x: (x[2], x[0])):
         if name not in loaded:
             loaded.add(name)
             raw += [dict(zip(names, row), load_timestamp=stamp) for row in file_of.get(name, [])]
@@ -210,3 +213,33 @@ def test_ingest_rerun_and_restart_append_nothing_twice(spark, inputs):
 
 def test_base_trip_is_valid():
     assert _valid(dict(BASE_TRIP))
+
+
+SAME_STAMP_LANDED = [
+    landed_row(_f("2024-01"), **_at(T(2024, 1, 5, 8))),
+    landed_row(_f("2024-02"), **_at(T(2024, 2, 5, 8))),  # valid, but its load reuses the first stamp
+    landed_row(_f("2024-03"), **_at(T(2024, 3, 5, 8))),
+]
+SAME_STAMP_LOADS = [
+    (1, _f("2024-01"), T(2024, 2, 1)),
+    (2, _f("2024-02"), T(2024, 2, 1)),
+    (3, _f("2024-03"), T(2024, 4, 1)),
+]
+
+
+@pytest.mark.parametrize("per_load", [True, False])
+def test_a_load_reusing_a_stamp_adds_no_trips(spark, per_load):
+    landed = cast_trip_columns(landed_frame(spark, SAME_STAMP_LANDED))
+    loads = spark.createDataFrame(SAME_STAMP_LOADS, FILE_LOADS_SCHEMA)
+    codes = refresh.code_lists(payment_types(spark), rate_codes(spark), taxi_zones(spark))
+    paths = refresh.MartPaths(new_run_dir(spark, "test-same-stamp"))
+    # Existing but empty targets are refreshed as on a first run.
+    for table in (paths.pickup_dim, paths.dropoff_dim, paths.fact):
+        os.makedirs(table.removeprefix("file:"), exist_ok=True)
+    refresh.run_incremental(spark, landed, loads, codes, paths, "drop", per_load=per_load)
+    fact, _, _ = reenact("drop", SAME_STAMP_LANDED, SAME_STAMP_LOADS)
+    got = normalized(refresh.read_fact(spark, paths.fact).collect())
+    assert got == normalized(fact)
+    assert len(got) == 2
+    audit = {r.load_id: r.fact_appended for r in refresh.refresh_audit(spark, loads, paths).collect()}
+    assert audit == {1: 1, 2: 0, 3: 1}
