@@ -347,8 +347,10 @@ def refresh_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_trips_lost(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-pass fact rows missing from the incremental fact (NULLs compare equal)."""
-    _, paths = _incremental(spark, data_dir, "drop")
-    full = fct_trips(spark, data_dir)
+    inputs, paths = _incremental(spark, data_dir, "drop")
+    codes = inputs.codes
+    # The one-pass fact over the same raw table the refreshes read.
+    full = star.fct_trips(ingest.read_raw_table(spark, paths.raw), codes.payment, codes.rate, codes.zone)
     return full.subtract(refresh.read_fact(spark, paths.fact))
 
 
