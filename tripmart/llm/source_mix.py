@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tripmart.llm.common import read_table, sum_of_earlier, write_and_read
 
@@ -55,7 +56,7 @@ SCHEDULES = (
 )
 
 
-@F.pandas_udf("bigint")
+@F.pandas_udf(LongType())
 def count_words(texts: pd.Series) -> pd.Series:
     """Runs of characters other than space, tab, line feed, vertical tab, form feed and carriage return."""
     return texts.map(lambda text: len(text.encode().split()) if text else 0).astype("int64")
