@@ -16,11 +16,11 @@ from tripmart.functions.columns import (
     to_timestamp_ntz,
 )
 from tripmart.operators import reports, star
-from tripmart.plans import refresh
-from tripmart.schemas import FILE_LOADS_SCHEMA, ZONE_LIST_SCHEMA
+from tripmart.plans import ingest, refresh
+from tripmart.schemas import CURRENT_LAYOUT, FILE_LOADS_SCHEMA, ZONE_LIST_SCHEMA
 from tripmart.session import new_run_dir
 from tripmart.sources.tables import load_lookup_csv
-from tripmart.sources.trip_files import cast_trip_columns, discover_new_files, list_landed_files
+from tripmart.sources.trip_files import cast_trip_columns, discover_new_files, list_landed_files, scan_trip_files
 
 
 def test_zone_csv_keeps_na_text_and_quotes(spark):
@@ -28,14 +28,14 @@ def test_zone_csv_keeps_na_text_and_quotes(spark):
     path = os.path.join(folder, "taxi_zone_lookup.csv")
     with open(path, "w") as f:
         f.write('"LocationID","Borough","Zone","service_zone"\n')
-        f.write('1,"EWR","Newark Airport","EWR"\n')
-        f.write('2,"Queens","Jamaica Bay / Rockaway, Far","Boro Zone"\n')
-        f.write('264,"Unknown","N/A","N/A"\n')
+        f.write('1,"Harbour","North Pier","Airports"\n')
+        f.write('2,"Hillside","Mill Lane / Old ""Tram"" Depot, East","Outer Zone"\n')
+        f.write('264,"Nowhere","N/A","N/A"\n')
     rows = load_lookup_csv(spark, path, ZONE_LIST_SCHEMA).collect()
     assert [tuple(r) for r in rows] == [
-        (1, "EWR", "Newark Airport", "EWR"),
-        (2, "Queens", "Jamaica Bay / Rockaway, Far", "Boro Zone"),
-        (264, "Unknown", "N/A", "N/A"),
+        (1, "Harbour", "North Pier", "Airports"),
+        (2, "Hillside", 'Mill Lane / Old "Tram" Depot, East', "Outer Zone"),
+        (264, "Nowhere", "N/A", "N/A"),
     ]
 
 
@@ -112,6 +112,37 @@ def test_mart_stops_before_reports_on_a_failed_check(spark):
     assert [(r.zone, r.total_amount) for r in report] == [("Field", 13.5)]
 
 
+def test_a_failed_load_does_not_stop_the_next_and_done_loads_stay(spark):
+    first, second = (f"yellow_tripdata_2024-0{m}.part-00000.parquet" for m in (1, 2))
+    rows = [  # two pickups of the first file share a millisecond, so the pickup key is not unique
+        landed_row(first, tpep_pickup_datetime=T(2024, 1, 7, 9, 0, 0, 100100)),
+        landed_row(first, tpep_pickup_datetime=T(2024, 1, 7, 9, 0, 0, 100900)),
+        landed_row(second, tpep_pickup_datetime=T(2024, 2, 7, 9), tpep_dropoff_datetime=T(2024, 2, 7, 10)),
+    ]
+    landed = cast_trip_columns(landed_frame(spark, rows))
+    loads = spark.createDataFrame([(1, first, T(2024, 2, 1)), (2, second, T(2024, 3, 1))], FILE_LOADS_SCHEMA)
+    args = (spark, landed, loads, payment_types(spark), rate_codes(spark), taxi_zones(spark))
+    paths = refresh.MartPaths(new_run_dir(spark, "test-mart-two"))
+    with pytest.raises(refresh.FailedChecks, match="load 1: .*load 2: "):
+        refresh.refresh_trip_mart(*args, paths)
+    assert refresh.read_fact(spark, paths.fact).count() == 2
+    root = paths.root.removeprefix("file:")
+    files = {f: os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(root) for f in names}
+    refresh.refresh_trip_mart(*args, paths)
+    assert files == {f: os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(root) for f in names}
+
+
+def test_monthly_files_without_a_source_column_load_by_file_name(spark):
+    name = "yellow_tripdata_2024-01.parquet"
+    folder = tempfile.mkdtemp(prefix="landing-")
+    landed_frame(spark, [landed_row("unused")]).drop("source_file").toPandas().to_parquet(
+        os.path.join(folder, name), coerce_timestamps="us"
+    )
+    landed = scan_trip_files(spark, [(folder, CURRENT_LAYOUT)])
+    loads = spark.createDataFrame([(1, name, T(2024, 2, 1))], FILE_LOADS_SCHEMA)
+    assert ingest.raw_trips(landed, loads).count() == 1
+
+
 def test_file_listing_tells_new_files_from_landed_ones(spark):
     folder = tempfile.mkdtemp(prefix="listing-")
     for name in ["yellow_tripdata_2024-01.parquet", "yellow_tripdata_2024-02.parquet", "notes.txt"]:

@@ -8,6 +8,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from trip_rows import T, landed_row
@@ -85,6 +86,24 @@ def test_each_file_once_across_restarts(spark):
     assert raw.where("load_timestamp IS NULL").count() == 0
 
 
+def test_a_table_may_be_a_folder_of_files(spark):
+    landing, run = tempfile.mkdtemp(prefix="landing-"), new_run_dir(spark, "test-stream-folder")
+    os.mkdir(os.path.join(landing, "trips.parquet"))
+    _land(os.path.join(landing, "trips.parquet"), "2024-01", 3)
+    _land(os.path.join(landing, "trips.parquet"), "2024-02", 2)
+    for _ in range(2):
+        layouts = [("trips.parquet", CURRENT_LAYOUT)]
+        stream_ingest_trip_files(spark, landing, f"{run}/raw", f"{run}/checkpoint", layouts)
+    assert read_streamed_raw(spark, f"{run}/raw").count() == 7
+
+
+def test_a_month_without_files_is_named(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    _land(landing, "2023-12", 2)
+    with pytest.raises(FileNotFoundError, match="2024-01"):
+        read_lagged_month(spark, landing, CURRENT_LAYOUT, dt.date(2024, 6, 30))
+
+
 def test_lagged_month_read_prunes_by_file_name(spark):
     landing = tempfile.mkdtemp(prefix="landing-")
     _land(landing, "2023-12", 2)

@@ -130,7 +130,7 @@ def dollars_from_cents(c: str | Column) -> Column:
 
 def ntz_literal(value: dt.datetime) -> Column:
     """A wall-clock TIMESTAMP_NTZ literal; never passes through a time zone."""
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 # DataFrame forms of the expressions above, for use as plain transforms.
@@ -171,4 +171,4 @@ def stamp_load_time(df: DataFrame, load_ts: dt.datetime | None = None) -> DataFr
     """
     if load_ts is not None:
         return df.withColumn("load_timestamp", ntz_literal(load_ts))
-    return df.withColumn("load_timestamp", F.convert_timezone(None, F.lit("UTC"), F.current_timestamp()))
+    return df.withColumn("load_timestamp", epoch_to_timestamp_ntz(F.unix_micros(F.current_timestamp())))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,7 @@ from tripmart.plans.refresh import CodeLists, MartPaths
 from tripmart.schemas import (
     CURRENT_LAYOUT,
     LEGACY_LAYOUT,
-    DATE_DIM_SCHEMA,
     FACT_COLUMNS,
-    FACT_SCHEMA,
     PAYMENT_TYPE_NAMES,
     RATE_CODE_NAMES,
     RAW_COLUMNS,
@@ -46,11 +45,33 @@ DEFAULT_AS_OF = dt.date(2025, 3, 20)
 
 @dataclass(frozen=True)
 class Inputs:
-    landed: DataFrame
-    file_loads: DataFrame
-    payment_types: DataFrame
-    rate_codes: DataFrame
-    taxi_zones: DataFrame
+    """The input tables of one folder, each opened when a job first asks for it."""
+
+    spark: SparkSession
+    data_dir: str
+
+    def path(self, name: str) -> str:
+        return f"{self.data_dir.rstrip('/')}/{name}.parquet"
+
+    @cached_property
+    def landed(self) -> DataFrame:
+        return trip_files.scan_landed_tables(self.spark, self.path("trip_records"), self.path("trip_records_legacy"))
+
+    @cached_property
+    def file_loads(self) -> DataFrame:
+        return read_file_loads(self.spark, self.path("file_loads"))
+
+    @cached_property
+    def payment_types(self) -> DataFrame:
+        return read_code_list(self.spark, self.path("payment_types"))
+
+    @cached_property
+    def rate_codes(self) -> DataFrame:
+        return read_code_list(self.spark, self.path("rate_codes"))
+
+    @cached_property
+    def taxi_zones(self) -> DataFrame:
+        return read_zone_list(self.spark, self.path("taxi_zones"))
 
     @property
     def codes(self) -> CodeLists:
@@ -58,16 +79,7 @@ class Inputs:
 
 
 def read_inputs(spark: SparkSession, data_dir: str) -> Inputs:
-    d = data_dir.rstrip("/")
-    return Inputs(
-        landed=trip_files.scan_landed_tables(
-            spark, f"{d}/trip_records.parquet", f"{d}/trip_records_legacy.parquet"
-        ),
-        file_loads=read_file_loads(spark, f"{d}/file_loads.parquet"),
-        payment_types=read_code_list(spark, f"{d}/payment_types.parquet"),
-        rate_codes=read_code_list(spark, f"{d}/rate_codes.parquet"),
-        taxi_zones=read_zone_list(spark, f"{d}/taxi_zones.parquet"),
-    )
+    return Inputs(spark, data_dir)
 
 
 # ---------------------------------------------------------------- one-pass build
@@ -75,44 +87,41 @@ def read_inputs(spark: SparkSession, data_dir: str) -> Inputs:
 
 @dataclass(frozen=True)
 class Star:
-    """Tables of a one-pass build, read back from storage."""
+    """Tables of a one-pass build; each is made, written and read back when a job first asks for it.
+
+    The raw table stays a query over the landed files, so no second copy of all trips is stored.
+    """
 
-    raw: DataFrame
-    pickup: DataFrame
-    dropoff: DataFrame
-    fact: DataFrame
-    codes: CodeLists
+    inputs: Inputs
     paths: MartPaths
 
+    @cached_property
+    def raw(self) -> DataFrame:
+        return ingest.raw_trips(self.inputs.landed, self.inputs.file_loads)
 
-def build_raw(spark: SparkSession, inputs: Inputs, paths: MartPaths) -> DataFrame:
-    ingest.ingest_trip_files(spark, inputs.landed, inputs.file_loads, paths.raw)
-    return ingest.read_raw_table(spark, paths.raw)
+    @cached_property
+    def codes(self) -> CodeLists:
+        return self.inputs.codes
 
+    @cached_property
+    def pickup(self) -> DataFrame:
+        return _replace_and_read(self.inputs.spark, star.dim_pickup_date(self.raw), self.paths.pickup_dim)
 
-def build_date_dims(spark: SparkSession, raw: DataFrame, paths: MartPaths) -> tuple[DataFrame, DataFrame]:
-    write_replace(star.dim_pickup_date(raw), paths.pickup_dim)
-    write_replace(star.dim_dropoff_date(raw), paths.dropoff_dim)
-    return (
-        spark.read.schema(DATE_DIM_SCHEMA).parquet(paths.pickup_dim),
-        spark.read.schema(DATE_DIM_SCHEMA).parquet(paths.dropoff_dim),
-    )
+    @cached_property
+    def dropoff(self) -> DataFrame:
+        return _replace_and_read(self.inputs.spark, star.dim_dropoff_date(self.raw), self.paths.dropoff_dim)
 
+    @property
+    def fact_query(self) -> DataFrame:
+        return star.fct_trips(self.raw, self.codes.payment, self.codes.rate, self.codes.zone)
 
-def build_fact(spark: SparkSession, raw: DataFrame, codes: CodeLists, paths: MartPaths) -> DataFrame:
-    write_replace(star.fct_trips(raw, codes.payment, codes.rate, codes.zone), paths.fact)
-    return spark.read.schema(FACT_SCHEMA).parquet(paths.fact)
+    @cached_property
+    def fact(self) -> DataFrame:
+        return _replace_and_read(self.inputs.spark, self.fact_query, self.paths.fact)
 
 
 def build_star(spark: SparkSession, data_dir: str, name: str = "star") -> Star:
-    """Ingest every load in one pass, then write both date dimensions and the fact."""
-    inputs = read_inputs(spark, data_dir)
-    paths = MartPaths(new_run_dir(spark, name))
-    raw = build_raw(spark, inputs, paths)
-    pickup, dropoff = build_date_dims(spark, raw, paths)
-    codes = inputs.codes
-    fact = build_fact(spark, raw, codes, paths)
-    return Star(raw, pickup, dropoff, fact, codes, paths)
+    return Star(read_inputs(spark, data_dir), MartPaths(new_run_dir(spark, name)))
 
 
 def _replace_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -174,25 +183,17 @@ def dim_taxi_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replace_and_read(spark, star.dim_taxi_zone(inputs.taxi_zones), new_run_dir(spark, "dim_taxi_zone"))
 
 
-def _date_dims(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    inputs = read_inputs(spark, data_dir)
-    paths = MartPaths(new_run_dir(spark, "date_dims"))
-    return build_date_dims(spark, build_raw(spark, inputs, paths), paths)
-
-
 def dim_pickup_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _date_dims(spark, data_dir)[0]
+    return build_star(spark, data_dir).pickup
 
 
 def dim_dropoff_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _date_dims(spark, data_dir)[1]
+    return build_star(spark, data_dir).dropoff
 
 
 def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-pass fact over the whole raw table, written and read back."""
-    inputs = read_inputs(spark, data_dir)
-    paths = MartPaths(new_run_dir(spark, "fct_trips"))
-    return build_fact(spark, build_raw(spark, inputs, paths), inputs.codes, paths)
+    return build_star(spark, data_dir).fact
 
 
 # ---------------------------------------------------------------- reports
@@ -279,11 +280,9 @@ def trip_rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows failing at least one cleaning rule, with the sorted rules they fail."""
-    inputs = read_inputs(spark, data_dir)
-    paths = MartPaths(new_run_dir(spark, "rejected"))
-    raw = build_raw(spark, inputs, paths)
-    codes = inputs.codes
-    flagged = flag_rule_failures(raw, codes.payment, codes.rate, codes.zone)
+    s = build_star(spark, data_dir)
+    codes = s.codes
+    flagged = flag_rule_failures(s.raw, codes.payment, codes.rate, codes.zone)
     rules = F.array_compact(F.array(*[F.when(F.col(f"fail_{r}"), F.lit(r)) for r in RULES]))
     return flagged.select(*RAW_COLUMNS, rules.alias("failed_rules")).where(F.size("failed_rules") > 0)
 
@@ -355,12 +354,7 @@ def late_trips_lost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_trip_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End-to-end run over every load in warn mode; returns the final revenue-per-zone report.
-
-    All loads are caught up in one run, which leaves the same tables as one run
-    per load: checks and reports are replaced on every run, so only the last
-    one's remain.
-    """
+    """Catch up all loads end to end, in warn mode; returns the final revenue-per-zone report."""
     inputs = read_inputs(spark, data_dir)
     paths = MartPaths(new_run_dir(spark, "mart"))
     refresh.refresh_trip_mart(
@@ -372,7 +366,7 @@ def refresh_trip_mart(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.taxi_zones,
         paths,
         on_failure="warn",
-        per_load=False,
+        catch_up=True,
     )
     return spark.read.parquet(paths.table("total_amount_per_zone"))
 
@@ -389,8 +383,9 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Inputs]:
+    """The raw table as a query over the landed files, so that a check reads only what it needs."""
     inputs = read_inputs(spark, data_dir)
-    return build_raw(spark, inputs, MartPaths(new_run_dir(spark, "raw"))), inputs
+    return ingest.raw_trips(inputs.landed, inputs.file_loads), inputs
 
 
 def check_raw_vendorid_not_null(spark, data_dir):
@@ -399,22 +394,22 @@ def check_raw_vendorid_not_null(spark, data_dir):
 
 def check_raw_ratecodeid_relationship(spark, data_dir):
     raw, inputs = _raw(spark, data_dir)
-    return quality.check_relationships(raw, "ratecodeid", inputs.codes.rate, "id")
+    return quality.check_relationships(raw, "ratecodeid", star.dim_rate_code(inputs.rate_codes), "id")
 
 
 def check_raw_payment_type_relationship(spark, data_dir):
     raw, inputs = _raw(spark, data_dir)
-    return quality.check_relationships(raw, "payment_type", inputs.codes.payment, "id")
+    return quality.check_relationships(raw, "payment_type", star.dim_payment_type(inputs.payment_types), "id")
 
 
 def check_raw_pulocationid_relationship(spark, data_dir):
     raw, inputs = _raw(spark, data_dir)
-    return quality.check_relationships(raw, "pulocationid", inputs.codes.zone, "location_id")
+    return quality.check_relationships(raw, "pulocationid", star.dim_taxi_zone(inputs.taxi_zones), "location_id")
 
 
 def check_raw_dolocationid_relationship(spark, data_dir):
     raw, inputs = _raw(spark, data_dir)
-    return quality.check_relationships(raw, "dolocationid", inputs.codes.zone, "location_id")
+    return quality.check_relationships(raw, "dolocationid", star.dim_taxi_zone(inputs.taxi_zones), "location_id")
 
 
 def check_raw_flag_accepted_values(spark, data_dir):
@@ -427,40 +422,40 @@ def check_raw_pickup_before_dropoff(spark, data_dir):
 
 def check_raw_cash_tips(spark, data_dir):
     raw, inputs = _raw(spark, data_dir)
-    return quality.check_no_cash_tips(raw, inputs.codes.payment)
+    return quality.check_no_cash_tips(raw, star.dim_payment_type(inputs.payment_types))
 
 
 def check_fct_vendorid_not_null(spark, data_dir):
-    return quality.check_not_null(fct_trips(spark, data_dir), "vendorid")
+    return quality.check_not_null(build_star(spark, data_dir).fact_query, "vendorid")
 
 
 def check_fct_flag_accepted_values(spark, data_dir):
-    return quality.check_accepted_values(fct_trips(spark, data_dir), "store_and_fwd_flag", STORE_AND_FORWARD_FLAGS)
+    return quality.check_accepted_values(build_star(spark, data_dir).fact_query, "store_and_fwd_flag", STORE_AND_FORWARD_FLAGS)
 
 
 def check_fct_passenger_count_limit(spark, data_dir):
-    return quality.check_passenger_limit(fct_trips(spark, data_dir))
+    return quality.check_passenger_limit(build_star(spark, data_dir).fact_query)
 
 
 def check_fct_cash_tips(spark, data_dir):
     inputs = read_inputs(spark, data_dir)
-    return quality.check_no_cash_tips(fct_trips(spark, data_dir), inputs.codes.payment)
+    return quality.check_no_cash_tips(build_star(spark, data_dir).fact_query, star.dim_payment_type(inputs.payment_types))
 
 
 def check_dim_pickup_date_datetime_id_unique(spark, data_dir):
-    return quality.check_unique(dim_pickup_date(spark, data_dir), "datetime_id")
+    return quality.check_unique(star.dim_pickup_date(build_star(spark, data_dir).raw), "datetime_id")
 
 
 def check_dim_pickup_date_datetime_id_not_null(spark, data_dir):
-    return quality.check_not_null(dim_pickup_date(spark, data_dir), "datetime_id")
+    return quality.check_not_null(star.dim_pickup_date(build_star(spark, data_dir).raw), "datetime_id")
 
 
 def check_dim_dropoff_date_datetime_id_unique(spark, data_dir):
-    return quality.check_unique(dim_dropoff_date(spark, data_dir), "datetime_id")
+    return quality.check_unique(star.dim_dropoff_date(build_star(spark, data_dir).raw), "datetime_id")
 
 
 def check_dim_dropoff_date_datetime_id_not_null(spark, data_dir):
-    return quality.check_not_null(dim_dropoff_date(spark, data_dir), "datetime_id")
+    return quality.check_not_null(star.dim_dropoff_date(build_star(spark, data_dir).raw), "datetime_id")
 
 
 def check_dim_taxi_zone_location_id_unique(spark, data_dir):

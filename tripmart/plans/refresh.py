@@ -30,6 +30,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tripmart.functions.columns import calendar_parts, datetime_key, ntz_literal
 from tripmart.operators import reports
@@ -233,14 +234,15 @@ def refresh_date_dimension(
     lies above the mark in force before that refresh, and never later.
 
     late="keep": each refresh adds every timestamp the dimension lacks, so a
-    timestamp enters at its earliest refresh unless already held. Rows the fact
-    has taken (loaded at or before its mark) were seen by earlier refreshes, so
-    only later rows are read.
+    timestamp enters at its earliest refresh unless already held. Rows loaded before
+    the fact's mark were seen by earlier refreshes; those with the same stamp may be new.
 
     Returns the number of rows appended.
     """
     existing = read_date_dim(spark, dim_path)
-    rows = filter_after_load_mark(batch.rows, fact_mark) if late == "keep" else batch.rows
+    rows = batch.rows
+    if late == "keep" and fact_mark is not None:
+        rows = rows.where(F.col("load_timestamp") >= ntz_literal(fact_mark))
     stamps = rows.select(F.col(column).alias("datetime"), "refresh_pos", REFRESH_COLUMN).where(
         F.col("datetime").isNotNull()
     )
@@ -399,6 +401,8 @@ class FailedChecks(RuntimeError):
     """A dimension or fact check failed, so the reports were not rebuilt."""
 
 
+REFRESH_LOG_SCHEMA = StructType([StructField("load_id", LongType())])
+
 REPORT_TABLES = [
     "trips_per_payment_method",
     "total_amount_per_zone",
@@ -417,18 +421,24 @@ def refresh_trip_mart(
     paths: MartPaths,
     on_failure: str = "raise",
     late: str = "drop",
-    per_load: bool = True,
+    catch_up: bool = False,
 ) -> None:
-    """End-to-end run: ingest, code dimensions, star refresh, checks, reports.
+    """End-to-end run after each load, in load order: ingest, dimensions, fact, checks, reports.
+
+    A log beside the tables names the loads whose run is done; they are not run again, so a
+    call without a new load changes no table. A run that stopped half-way is taken up again.
+    A failed dimension or fact check skips that load's reports, and the loads after it still
+    run; FailedChecks at the end names them all. With on_failure="warn" the reports are built
+    anyway. Raw-table checks only report.
 
-    With `per_load` every pending load gets its own run, in load order. Otherwise
-    all pending loads are caught up at once: one ingest, one batch refresh (the
-    same tables as one refresh per load), then the checks and reports once. A
-    failed dimension or fact check stops a run before its reports unless
-    `on_failure="warn"`; raw-table checks only report.
+    With `catch_up` all open loads share one run: raw table, dimensions and fact become what one
+    run per load makes of them, but checks and reports are made once, after the last load.
     """
-    runs = [r.load_id for r in ordered_loads(file_loads)]
-    for ids in ([[i] for i in runs] if per_load else [runs]):
+    log = paths.table("refresh_log")
+    done = {r.load_id for r in read_or_empty(spark, log, REFRESH_LOG_SCHEMA).collect()}
+    failures = []
+    pending = [run.load_id for run in ordered_loads(file_loads) if run.load_id not in done]
+    for ids in [pending] if catch_up and pending else [[load_id] for load_id in pending]:
         ingest_trip_files(spark, landed, file_loads, paths.raw, load_ids=ids)
         write_replace(dim_payment_type(payment_types), paths.table("dim_payment_type"))
         write_replace(dim_rate_code(rate_codes), paths.table("dim_rate_code"))
@@ -439,7 +449,13 @@ def refresh_trip_mart(
             spark.read.parquet(paths.table("dim_taxi_zone")),
         )
         refresh_star(spark, paths, codes, ids, late)
-        publish_checks_and_reports(spark, paths, codes, on_failure, label=f"loads {ids[0]}..{ids[-1]}")
+        try:
+            publish_checks_and_reports(spark, paths, codes, on_failure, label=f"load {ids[-1]}")
+        except FailedChecks as failed:
+            failures.append(str(failed))
+        spark.createDataFrame([(load_id,) for load_id in ids], REFRESH_LOG_SCHEMA).write.mode("append").parquet(log)
+    if failures:
+        raise FailedChecks("; ".join(failures))
 
 
 def publish_checks_and_reports(

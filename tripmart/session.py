@@ -33,17 +33,9 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tripmart/{name}-{uuid.uuid4().hex[:12]}"
 
 
-# Size decisions already taken, by the plan's semantic hash and the row bound. A
-# job joins the same code lists many times; each is counted once per session.
-_size_checked: dict[tuple[int, int], bool] = {}
-
-
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when `df` has at most `max_rows` rows; reads no more than max_rows + 1."""
-    key = (df.semanticHash(), max_rows)
-    if key not in _size_checked:
-        _size_checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _size_checked[key]
+    """True when `df` has at most `max_rows` rows now; reads no more than max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -60,6 +60,7 @@ def load_lookup_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
     return (
         spark.read.option("header", True)
         .option("mode", "FAILFAST")
+        .option("escape", '"')
         .option("nullValue", None)
         .option("emptyValue", "")
         .schema(schema)

@@ -22,8 +22,14 @@ FILE_PREFIX = "yellow_tripdata_"
 
 
 def read_layout(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
-    """Read one physical layout with its declared schema; other fields are ignored."""
-    return spark.read.schema(layout).parquet(path)
+    """Read one physical layout with its declared schema; other fields are ignored.
+
+    Monthly files as published have no `source_file`; they get the name of their own file.
+    """
+    rows = spark.read.schema(layout).parquet(path)
+    if "source_file" in spark.read.parquet(path).columns:
+        return rows
+    return rows.withColumn("source_file", F.col("_metadata.file_name"))
 
 
 def cast_trip_columns(files: DataFrame, stamp_unit: str = "microseconds") -> DataFrame:
@@ -138,11 +144,18 @@ def select_lagged_month_files(landed: DataFrame, as_of: dt.date, lag: int = 5) -
 def read_lagged_month(
     spark: SparkSession, landing_dir: str, layout: StructType, as_of: dt.date, lag: int = 5
 ) -> DataFrame:
-    """Read only the landing folder's files of the lagged month, pruned by file name."""
+    """Read only the landing folder's files of the lagged month, pruned by file name.
+
+    Fails with the month named when no file landed for it.
+    """
     month = lagged_month(as_of, lag)
+    pattern = f"*{FILE_PREFIX}{month}*.parquet"
+    if list_landed_files(spark, landing_dir, pattern).isEmpty():
+        raise FileNotFoundError(f"no trip file has landed for month {month}")
     return (
         spark.read.schema(layout)
-        .option("pathGlobFilter", f"*{FILE_PREFIX}{month}*.parquet")
+        .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
+        .withColumn("source_file", F.col("_metadata.file_name"))
     )

@@ -30,18 +30,18 @@ def landed_file_stream(
     spark: SparkSession,
     landing_dir: str,
     layouts: Sequence[tuple[str, StructType]],
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Typed stream of landed rows from every (file pattern, layout) pair."""
+    """Typed stream of landed rows from every (name pattern, layout) pair.
+
+    A pattern names files of the landing folder, or folders whose files belong to that layout.
+    """
     parts = []
     for pattern, layout in layouts:
-        files = (
-            spark.readStream.schema(layout)
-            .option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing_dir)
-        )
-        parts.append(cast_trip_columns(files))
+        reader = spark.readStream.schema(layout)
+        if max_files_per_trigger is not None:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        parts.append(cast_trip_columns(reader.parquet(f"{landing_dir.rstrip('/')}/{{{pattern},}}")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -54,7 +54,7 @@ def stream_ingest_trip_files(
     raw_dir: str,
     checkpoint_dir: str,
     layouts: Sequence[tuple[str, StructType]],
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     timeout_seconds: float | None = None,
 ) -> None:
     """Append every landed file not yet ingested to the raw table, then stop."""
