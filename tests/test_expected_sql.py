@@ -27,6 +27,8 @@ CASES = {
         sql.AVERAGE_TRIP_DURATION_PER_HOUR_SQL,
     ),
     "zone_revenue_by_month": (jobs.zone_revenue_by_month, sql.ZONE_REVENUE_BY_MONTH_SQL),
+    "zone_travel_times": (jobs.zone_travel_times, sql.ZONE_TRAVEL_TIMES_SQL),
+    "reload_corrected_files": (jobs.reload_corrected_files, sql.RELOADED_FACT_SQL),
     "fact_trip_durations": (jobs.fact_trip_durations, sql.FACT_TRIP_DURATIONS_SQL),
     "fact_trips_labeled": (jobs.fact_trips_labeled, sql.FACT_TRIPS_LABELED_SQL),
     "redelivered_trips": (jobs.redelivered_trips, sql.REDELIVERED_TRIPS_SQL),
@@ -78,6 +80,8 @@ ODD_CASES = [
     "total_amount_per_month",
     "average_trip_duration_per_hour",
     "zone_revenue_by_month",
+    "zone_travel_times",
+    "reload_corrected_files",
     "trip_rejection_counts",
     "rejected_trip_rows",
     "quality_summary",

@@ -203,6 +203,28 @@ JOIN dim_dropoff_date d ON d.datetime_id = f.dropoff_datetime_id
 """
 )
 
+ZONE_TRAVEL_TIMES_SQL = (
+    _BASE
+    + """
+SELECT pu.Borough AS pickup_borough, pu.Zone AS pickup_zone, dz.Borough AS dropoff_borough,
+       dz.Zone AS dropoff_zone, count(*) AS trips,
+       quantile_cont(date_diff('minute', p.datetime, d.datetime), 0.5) AS median_minutes,
+       list_sort(list(date_diff('minute', p.datetime, d.datetime)))[(count(*) * 9 + 9) // 10] AS p90_minutes
+FROM fct_trips f
+JOIN dim_pickup_date p ON p.datetime_id = f.pickup_datetime_id
+JOIN dim_dropoff_date d ON d.datetime_id = f.dropoff_datetime_id
+JOIN taxi_zones pu ON pu.LocationID = f.pulocationid
+JOIN taxi_zones dz ON dz.LocationID = f.dolocationid
+GROUP BY 1, 2, 3, 4
+"""
+)
+
+# The same fact, but each file counts by its last load instead of its first.
+RELOADED_FACT_SQL = FCT_TRIPS_SQL.replace(
+    "PARTITION BY source_file ORDER BY load_timestamp, load_id",
+    "PARTITION BY source_file ORDER BY load_timestamp DESC, load_id DESC",
+)
+
 FACT_TRIPS_LABELED_SQL = (
     _BASE
     + """

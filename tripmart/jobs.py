@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import quality, reports, star
 from tripmart.operators.cleaning import RULES, flag_rule_failures
-from tripmart.plans import ingest, refresh
+from tripmart.plans import ingest, landing, load_checks, refresh, reload
 from tripmart.plans.refresh import CodeLists, MartPaths
 from tripmart.schemas import (
     CURRENT_LAYOUT,
@@ -239,6 +239,12 @@ def zone_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and usual and worst minutes from each zone to each other."""
+    s = build_star(spark, data_dir)
+    return reports.zone_travel_times(s.fact, s.pickup, s.dropoff, s.codes.zone)
+
+
 def fact_trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     s = build_star(spark, data_dir)
     return reports.fact_trip_durations(s.fact, s.pickup, s.dropoff)
@@ -353,6 +359,46 @@ def late_trips_lost(spark: SparkSession, data_dir: str) -> DataFrame:
     return full.subtract(refresh.read_fact(spark, paths.fact))
 
 
+def late_trip_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all files, report the trips that the refreshes would lose, and only then refresh."""
+    inputs = read_inputs(spark, data_dir)
+    paths = MartPaths(new_run_dir(spark, "late-candidates"))
+    ingest.ingest_trip_files(spark, inputs.landed, inputs.file_loads, paths.raw)
+    loads = [run.load_id for run in refresh.ordered_loads(inputs.file_loads)]
+    report = _replace_and_read(
+        spark,
+        refresh.late_trip_candidates(spark, paths, inputs.codes, loads),
+        paths.table("late_trip_candidates"),
+    )
+    refresh.refresh_star(spark, paths, inputs.codes, loads)
+    return report
+
+
+def refresh_star_per_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results of the 27 checks after every load of the incremental refresh."""
+    inputs, paths = _incremental(spark, data_dir, "drop")
+    load_checks.store_load_checks(spark, inputs.file_loads, inputs.codes, paths)
+    return load_checks.read_load_checks(spark, paths)
+
+
+def reload_corrected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact after every load, where a later load of a file replaces its earlier rows."""
+    inputs = read_inputs(spark, data_dir)
+    paths = MartPaths(new_run_dir(spark, "reload"))
+    reload.reload_trip_files(spark, inputs.landed, inputs.file_loads, inputs.codes, paths)
+    return reload.read_reloaded_fact(spark, paths)
+
+
+def load_landing_folder(
+    spark: SparkSession, current: str, legacy: str, payment_types: str, rate_codes: str, taxi_zones: str
+) -> DataFrame:
+    """Load two folders of plain monthly files, one per layout, with CSV code lists; account for each file."""
+    paths = MartPaths(new_run_dir(spark, "landing"))
+    codes = landing.read_csv_code_lists(spark, payment_types, rate_codes, taxi_zones)
+    landing.load_landing_folder(spark, [(current, CURRENT_LAYOUT), (legacy, LEGACY_LAYOUT)], codes, paths)
+    return landing.account_per_file(spark, paths)
+
+
 def refresh_trip_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up all loads end to end, in warn mode; returns the final revenue-per-zone report."""
     inputs = read_inputs(spark, data_dir)

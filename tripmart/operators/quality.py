@@ -113,14 +113,22 @@ def _keyed_table_checks(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _raw_checks(raw: DataFrame, payment_dim, rate_dim, zone_dim) -> DataFrame:
-    def found(df: DataFrame, key: str, alias: str) -> DataFrame:
-        return broadcast_if_small(
-            df.select(F.col(key).alias(alias), F.lit(True).alias(f"_{alias}_found"))
-            .where(F.col(alias).isNotNull())
-            .dropDuplicates([alias])
-        )
+def found_marker(dim: DataFrame, key: str, alias: str) -> DataFrame:
+    """Distinct keys of a code list as `alias`, each with `_<alias>_found`, for a left join."""
+    return broadcast_if_small(
+        dim.select(F.col(key).alias(alias), F.lit(True).alias(f"_{alias}_found"))
+        .where(F.col(alias).isNotNull())
+        .dropDuplicates([alias])
+    )
+
 
+def unaccepted_flag() -> Column:
+    """The store-and-forward flag if it is set and not an accepted value, else NULL."""
+    flag = F.col("store_and_fwd_flag")
+    return F.when(flag.isNotNull() & ~flag.isin(STORE_AND_FORWARD_FLAGS), flag)
+
+
+def _raw_checks(raw: DataFrame, payment_dim, rate_dim, zone_dim) -> DataFrame:
     t = (
         raw.select(
             "vendorid",
@@ -132,24 +140,22 @@ def _raw_checks(raw: DataFrame, payment_dim, rate_dim, zone_dim) -> DataFrame:
             "tpep_pickup_datetime",
             "tpep_dropoff_datetime",
         )
-        .join(found(rate_dim, "id", "ratecodeid"), "ratecodeid", "left")
-        .join(found(payment_dim, "id", "payment_type"), "payment_type", "left")
-        .join(found(zone_dim, "location_id", "pulocationid"), "pulocationid", "left")
-        .join(found(zone_dim, "location_id", "dolocationid"), "dolocationid", "left")
+        .join(found_marker(rate_dim, "id", "ratecodeid"), "ratecodeid", "left")
+        .join(found_marker(payment_dim, "id", "payment_type"), "payment_type", "left")
+        .join(found_marker(zone_dim, "location_id", "pulocationid"), "pulocationid", "left")
+        .join(found_marker(zone_dim, "location_id", "dolocationid"), "dolocationid", "left")
     )
 
     def orphan(col: str) -> Column:
         return F.count_if(F.col(col).isNotNull() & F.col(f"_{col}_found").isNull())
 
-    flag = F.col("store_and_fwd_flag")
-    bad_flag = F.when(flag.isNotNull() & ~flag.isin(STORE_AND_FORWARD_FLAGS), flag)
     agg = t.agg(
         _null_count("vendorid").alias("c0"),
         orphan("ratecodeid").alias("c1"),
         orphan("payment_type").alias("c2"),
         orphan("pulocationid").alias("c3"),
         orphan("dolocationid").alias("c4"),
-        F.count_distinct(bad_flag).alias("c5"),
+        F.count_distinct(unaccepted_flag()).alias("c5"),
         F.count_if(F.col("tpep_pickup_datetime") >= F.col("tpep_dropoff_datetime")).alias("c6"),
     )
     return _rows(
@@ -189,6 +195,15 @@ def _zone_dim_checks(zone_dim: DataFrame) -> DataFrame:
     ).unionByName(_rows("dim_taxi_zone", agg, [("borough", "not_null", "b"), ("zone", "not_null", "z")]))
 
 
+def code_list_checks(zone_dim: DataFrame, rate_dim: DataFrame, payment_dim: DataFrame) -> DataFrame:
+    """Failures of the twelve checks on the three code dimensions."""
+    return (
+        _zone_dim_checks(zone_dim)
+        .unionByName(_code_dim_checks("dim_rate_code", rate_dim, RATE_CODE_NAMES))
+        .unionByName(_code_dim_checks("dim_payment_type", payment_dim, PAYMENT_TYPE_NAMES))
+    )
+
+
 def _date_dim_checks(table: str, dim: DataFrame) -> DataFrame:
     return _rows(
         table,
@@ -198,11 +213,10 @@ def _date_dim_checks(table: str, dim: DataFrame) -> DataFrame:
 
 
 def _fact_checks(fact: DataFrame, payment_dim: DataFrame) -> DataFrame:
-    flag = F.col("store_and_fwd_flag")
     cash = cash_payment_id(payment_dim)
     agg = fact.agg(
         _null_count("vendorid").alias("c0"),
-        F.count_distinct(F.when(flag.isNotNull() & ~flag.isin(STORE_AND_FORWARD_FLAGS), flag)).alias("c1"),
+        F.count_distinct(unaccepted_flag()).alias("c1"),
         F.count_if(F.col("passenger_count") > 10).alias("c2"),
         F.count_if((F.col("payment_type") == cash) & (F.col("tip_amount") > 0)).alias("c3"),
     )
@@ -236,9 +250,7 @@ def quality_summary(
         _raw_checks(raw, payment_dim, rate_dim, zone_dim),
         _date_dim_checks("dim_dropoff_date", dropoff_dim),
         _date_dim_checks("dim_pickup_date", pickup_dim),
-        _zone_dim_checks(zone_dim),
-        _code_dim_checks("dim_rate_code", rate_dim, RATE_CODE_NAMES),
-        _code_dim_checks("dim_payment_type", payment_dim, PAYMENT_TYPE_NAMES),
+        code_list_checks(zone_dim, rate_dim, payment_dim),
         _fact_checks(fact, payment_dim),
     ]
     out = parts[0]
@@ -258,3 +270,34 @@ BLOCKING_TABLES = [
     "dim_payment_type",
     "fct_trips",
 ]
+
+# Every declared check: table, column, check.
+DECLARED_CHECKS = [
+    ("raw_trips", "vendorid", "not_null"),
+    ("raw_trips", "ratecodeid", "relationships"),
+    ("raw_trips", "payment_type", "relationships"),
+    ("raw_trips", "pulocationid", "relationships"),
+    ("raw_trips", "dolocationid", "relationships"),
+    ("raw_trips", "store_and_fwd_flag", "accepted_values"),
+    ("raw_trips", "tpep_pickup_datetime", "pickup_before_dropoff"),
+    ("dim_dropoff_date", "datetime_id", "unique"),
+    ("dim_dropoff_date", "datetime_id", "not_null"),
+    ("dim_pickup_date", "datetime_id", "unique"),
+    ("dim_pickup_date", "datetime_id", "not_null"),
+    ("dim_taxi_zone", "location_id", "unique"),
+    ("dim_taxi_zone", "location_id", "not_null"),
+    ("dim_taxi_zone", "borough", "not_null"),
+    ("dim_taxi_zone", "zone", "not_null"),
+    ("dim_rate_code", "id", "unique"),
+    ("dim_rate_code", "id", "not_null"),
+    ("dim_rate_code", "name", "not_null"),
+    ("dim_rate_code", "name", "accepted_values"),
+    ("dim_payment_type", "id", "unique"),
+    ("dim_payment_type", "id", "not_null"),
+    ("dim_payment_type", "name", "not_null"),
+    ("dim_payment_type", "name", "accepted_values"),
+    ("fct_trips", "vendorid", "not_null"),
+    ("fct_trips", "store_and_fwd_flag", "accepted_values"),
+    ("fct_trips", "passenger_count", "passenger_count_limit"),
+    ("fct_trips", "tip_amount", "tip_not_for_cash_payment"),
+]

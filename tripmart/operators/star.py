@@ -69,14 +69,14 @@ def dim_dropoff_date(raw: DataFrame) -> DataFrame:
     return date_dimension_rows(distinct_timestamps(raw, DROPOFF))
 
 
-def project_fact_columns(trips: DataFrame) -> DataFrame:
-    """The 20 fact columns; the two trip timestamps are replaced by their keys."""
+def project_fact_columns(trips: DataFrame, *more: str) -> DataFrame:
+    """The 20 fact columns, then `more`; the two trip timestamps are replaced by their keys."""
     keyed = trips.select(
         "*",
         datetime_key(PICKUP).alias("pickup_datetime_id"),
         datetime_key(DROPOFF).alias("dropoff_datetime_id"),
     )
-    return keyed.select(*FACT_COLUMNS)
+    return keyed.select(*FACT_COLUMNS, *more)
 
 
 def fct_trips(

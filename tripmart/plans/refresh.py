@@ -162,8 +162,9 @@ def _prefix_thresholds(spark: SparkSession, maxima: dict[int, object], positions
 class RefreshBatch:
     """Refreshes to run, one after each listed load, and the raw rows each first sees.
 
-    `rows` holds the raw columns plus `refresh_pos` (position of the refresh that
-    first sees the row on the load timeline) and `refresh_id` (that load's id).
+    `rows` holds the raw columns plus `load_id` (the load that appended the row),
+    `refresh_pos` (position of the refresh that first sees the row on the load
+    timeline) and `refresh_id` (that refresh's load).
     `positions` are the batch's refresh positions in load order.
     """
 
@@ -195,7 +196,10 @@ def refresh_batch(spark: SparkSession, paths: MartPaths, load_ids: list[int]) ->
     )
     raw = read_raw_table(spark, paths.raw, keep_refresh_id=True)
     rows = raw.join(placement, REFRESH_COLUMN, "inner").select(
-        *RAW_COLUMNS, "refresh_pos", F.col("target").alias(REFRESH_COLUMN)
+        *RAW_COLUMNS,
+        F.col(REFRESH_COLUMN).alias("load_id"),
+        "refresh_pos",
+        F.col("target").alias(REFRESH_COLUMN),
     )
     return RefreshBatch(rows, [pos[i] for i in batch])
 
@@ -364,6 +368,58 @@ def refresh_star(
     return added
 
 
+def _with_late_flag(
+    spark: SparkSession, trips: DataFrame, batch: RefreshBatch, dim_path: str, column: str, flag: str
+) -> DataFrame:
+    """Trips with `flag`: the dimension's mark has passed `column`, and the dimension lacks that time.
+
+    Both are judged as the dimension stands right before the refresh that first sees the trip.
+    """
+    held = read_date_dim(spark, dim_path).select("datetime")
+    mark = high_water_mark(held, "datetime")
+    stamps = batch.rows.select(F.col(column).alias("datetime"), "refresh_pos", REFRESH_COLUMN).where(
+        F.col("datetime").isNotNull()
+    )
+    # Largest timestamp per refresh: one small row per load.
+    maxima = {
+        r.refresh_pos: r.mx for r in stamps.groupBy("refresh_pos").agg(F.max("datetime").alias("mx")).collect()
+    }
+    thresholds = _prefix_thresholds(spark, maxima, batch.positions, mark)
+    entering = (
+        _first_seen(stamps)
+        .join(thresholds, "refresh_pos", "inner")
+        .where(F.col("threshold").isNull() | (F.col("datetime") > F.col("threshold")))
+        .select("datetime", F.col("refresh_pos").alias("entered"))
+    )
+    known = entering.unionByName(held.select("datetime", F.lit(-1).alias("entered")))
+    lacking = F.col("entered").isNull() | (F.col("entered") >= F.col("refresh_pos"))
+    return (
+        trips.join(thresholds, "refresh_pos", "inner")
+        .join(known.withColumnRenamed("datetime", column), column, "left")
+        .withColumn(flag, F.coalesce((F.col(column) < F.col("threshold")) & lacking, F.lit(False)))
+        .drop("threshold", "entered")
+    )
+
+
+def late_trip_candidates(
+    spark: SparkSession, paths: MartPaths, codes: CodeLists, load_ids: list[int]
+) -> DataFrame:
+    """Valid trips that the coming refreshes after `load_ids` would lose, with the load that brought them.
+
+    To be called when the loads are in the raw table and not yet refreshed; it changes no table.
+    Several loads are judged as if each were refreshed before the next, like a batch refresh. Raw
+    rows that repeat are all reported.
+    """
+    batch = refresh_batch(spark, paths, load_ids)
+    brought = batch.rows.where(F.col("load_id") == F.col(REFRESH_COLUMN))
+    trips = clean_trips(brought, codes.payment, codes.rate, codes.zone)
+    trips = _with_late_flag(spark, trips, batch, paths.pickup_dim, PICKUP, "pickup_late")
+    trips = _with_late_flag(spark, trips, batch, paths.dropoff_dim, DROPOFF, "dropoff_late")
+    return trips.where(F.col("pickup_late") | F.col("dropoff_late")).select(
+        "load_id", *RAW_COLUMNS, "pickup_late", "dropoff_late"
+    )
+
+
 def ordered_loads(file_loads: DataFrame) -> list:
     """Load runs in load order; control metadata, one small row per run."""
     return file_loads.select("load_id", "source_file", "load_timestamp").orderBy(

@@ -174,6 +174,19 @@ QUALITY_SUMMARY_SCHEMA = StructType(
     ]
 )
 
+LOAD_CHECKS_SCHEMA = StructType(
+    [
+        StructField("load_id", LongType()),
+        StructField("load_timestamp", TimestampNTZType()),
+        StructField("table_name", StringType()),
+        StructField("column_name", StringType()),
+        StructField("check_name", StringType()),
+        StructField("failures", LongType()),
+        StructField("introduced", LongType()),
+        StructField("passed", BooleanType()),
+    ]
+)
+
 # Accepted payment method labels of the payment code list, in code order 1 to 6.
 PAYMENT_TYPE_NAMES = ["Credit card", "Cash", "No charge", "Dispute", "Unknown", "Voided trip"]
 
