@@ -1,15 +1,17 @@
 """Secrets in texts: known patterns, and strings that zstandard cannot compress.
 
-A long string near a word such as "credential" is a candidate. Its novelty is the number of
-bytes it adds to the compressed text around it, with a dictionary of common identifiers at
-hand. Names and prose add little; random keys add nearly all they have.
+A long string near a word such as "credential" is a candidate.
+Its novelty is the number of bytes it adds to the compressed text around it, less other copies
+of it, and common identifiers. Names and prose add little; random keys add nearly all they have.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,10 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # Words that make a string near them suspicious, and how many characters away it may start.
 SENSITIVE = re.compile(r"(?:credential|private|bearer|auth|signature|passphrase|secret|token|key)", re.ASCII | re.IGNORECASE)
 SENSITIVE_REACH = 40
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LEAST_CHARS = 20
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_CHARS},}}")
+# The sign between a name and its value, unlike those that fill up base64.
+EQUALS = re.compile(r"=(?=[^=])")
 
 # Characters on both sides of a candidate that it is compressed with.
 SURROUNDING_CHARS = 400
@@ -58,30 +63,83 @@ def in_order(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
+def surroundings(text: str, start: int, end: int) -> str:
+    """The text on both sides of a string, without other copies of it, whole or cut off."""
+    string, low, high = text[start:end], max(0, start - SURROUNDING_CHARS), end + SURROUNDING_CHARS
+    cut = text.find(string, max(0, low - len(string) + 1), min(start, low + len(string) - 1))
+    low = low if cut < 0 else cut + len(string)
+    cut = text.find(string, max(end, high - len(string) + 1), high + len(string) - 1)
+    high = high if cut < 0 else cut
+    return text[low:start].replace(string, "") + text[end:high].replace(string, "")
+
+
+def pieces(text: str, start: int, end: int, joint: re.Pattern) -> list[tuple[int, int]]:
+    """The pieces between joints that are long enough for a candidate."""
+    joints = [m.span() for m in joint.finditer(text, start, end)]
+    bounds = zip([start, *(b for _, b in joints)], [*(a for a, _ in joints), end])
+    return [(a, b) for a, b in bounds if b - a >= LEAST_CHARS]
+
+
+def parts(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The long values in a candidate, or all of it, each also without the sensitive words in it."""
+    for value in pieces(text, start, end, EQUALS) or [(start, end)]:
+        yield value
+        yield from (piece for piece in pieces(text, *value, SENSITIVE) if piece != value)
+
+
+def suspicious(text: str) -> Iterator[tuple[int, int]]:
+    """Candidates that start within reach after a sensitive word."""
+    tested = 0
+    for word in SENSITIVE.finditer(text):
+        at = max(tested, word.end())
+        while (m := CANDIDATE.search(text, at)) and m.start() <= word.end() + SENSITIVE_REACH:
+            tested = at = m.end()
+            if not m[0].isalpha():
+                yield m.span()
+
+
+def copies(text: str, strings: set[str]) -> Iterator[tuple[int, int]]:
+    """Where the given candidates, or parts of such, stand in a text; the longest at each place."""
+    heads: dict[str, list[str]] = {}
+    for string in sorted(strings, key=len, reverse=True):
+        heads.setdefault(string[:LEAST_CHARS], []).append(string)
+    for m in CANDIDATE.finditer(text) if strings else ():
+        at = m.start()
+        while at <= m.end() - LEAST_CHARS:
+            here = heads.get(text[at : at + LEAST_CHARS], ())
+            found = next((string for string in here if text.startswith(string, at)), "")
+            if found:
+                yield at, at + len(found)
+            at += len(found) or 1
+
+
 class NoveltyScanner:
     def __init__(self) -> None:
-        dictionary = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self._zstd = zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_content_size=False)
+        self._zstd = zstandard.ZstdCompressor(level=3, write_content_size=False)
 
-    def novelty(self, before: str, candidate: str, after: str) -> float:
-        """Compressed bytes that each character of a candidate adds to the text around it."""
-        without = len(self._zstd.compress((before + after).encode()))
-        return (len(self._zstd.compress((before + after + candidate).encode())) - without) / len(candidate)
+    def novelty(self, around: str, candidate: str) -> float:
+        """Compressed bytes that each character of a candidate adds to identifiers and the text around it."""
+        known = (IDENTIFIERS + around).encode()
+        return (len(self._zstd.compress(known + candidate.encode())) - len(self._zstd.compress(known))) / len(candidate)
 
     def novel_spans(self, text: str, known: list[Span]) -> list[Span]:
-        """Incompressible strings in a sensitive context that overlap no known span."""
-        found, tested = [], 0
-        for word in SENSITIVE.finditer(text):
-            at = max(tested, word.end())
-            while (m := CANDIDATE.search(text, at)) and m.start() <= word.end() + SENSITIVE_REACH:
-                start, end = m.span()
-                tested = at = end
-                if any(a < end and start < b for _, a, b in known) or m[0].isalpha():
+        """All copies of incompressible strings with a sensitive context, less those that overlap known spans."""
+        starts = [start for _, start, _ in known]
+        reached = [*accumulate((end for _, _, end in known), max)]
+
+        def is_known(start: int, end: int) -> bool:
+            before = bisect_left(starts, end)
+            return before > 0 and reached[before - 1] > start
+
+        novel: set[str] = set()
+        for candidate in suspicious(text):
+            for start, end in parts(text, *candidate):
+                string = text[start:end]
+                if is_known(start, end):
                     continue
-                before, after = text[max(0, start - SURROUNDING_CHARS) : start], text[end : end + SURROUNDING_CHARS]
-                if self.novelty(before, m[0], after) >= LEAST_NOVELTY:
-                    found.append(("novel", start, end))
-        return found
+                if string in novel or self.novelty(surroundings(text, start, end), string) >= LEAST_NOVELTY:
+                    novel.add(string)
+        return [("novel", start, end) for start, end in copies(text, novel) if not is_known(start, end)]
 
 
 def listed(spans: list[Span]) -> str:
