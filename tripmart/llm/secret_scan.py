@@ -1,6 +1,6 @@
 """Secrets in texts: known patterns, and strings that zstandard cannot compress.
 
-A long string near a word such as "credential" is a candidate.
+A long string in the same line as a word such as "credential", or close to one, is a candidate.
 Its novelty is the number of bytes it adds to the compressed text around it, less other copies
 of it, and common identifiers. Names and prose add little; random keys add nearly all they have.
 """
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from itertools import accumulate
 
@@ -26,8 +26,10 @@ ASSIGNED = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# Words that make a string near them suspicious, and how many characters away it may start.
-SENSITIVE = re.compile(r"(?:credential|private|bearer|auth|signature|passphrase|secret|token|key)", re.ASCII | re.IGNORECASE)
+# Words that make a string suspicious in their line, and in other lines so many characters away.
+SENSITIVE = re.compile(
+    r"credential|private|bearer|auth|signature|passphrase|passw(?:or)?d|pwd|secret|token|key", re.ASCII | re.IGNORECASE
+)
 SENSITIVE_REACH = 40
 LEAST_CHARS = 20
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_CHARS},}}")
@@ -88,14 +90,17 @@ def parts(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
 
 
 def suspicious(text: str) -> Iterator[tuple[int, int]]:
-    """Candidates that start within reach after a sensitive word."""
-    tested = 0
-    for word in SENSITIVE.finditer(text):
-        at = max(tested, word.end())
-        while (m := CANDIDATE.search(text, at)) and m.start() <= word.end() + SENSITIVE_REACH:
-            tested = at = m.end()
-            if not m[0].isalpha():
-                yield m.span()
+    """Candidates with a sensitive word in their line or within reach, before or after them."""
+    words = [m.span() for m in SENSITIVE.finditer(text)]
+    ends, line_start, line_end = [end for _, end in words], 0, -1
+    for m in CANDIDATE.finditer(text) if words else ():
+        if m.start() > line_end:
+            line_start = text.rfind("\n", 0, m.start()) + 1
+            line_end = text.find("\n", m.end())
+            line_end = len(text) if line_end < 0 else line_end
+        word = bisect_right(ends, min(line_start, m.start() - SENSITIVE_REACH))
+        if word < len(words) and words[word][0] < max(line_end, m.end() + SENSITIVE_REACH):
+            yield m.span()
 
 
 def copies(text: str, strings: set[str]) -> Iterator[tuple[int, int]]:
