@@ -26,10 +26,8 @@ HASHED_TERMS = 1 << 18
 TRAINING_DOCUMENTS = 10_000
 TRAINING_TEXT_CHARS = 30_000
 
-# A term gets a weight if it is in at least so many training documents, and if its share of
-# toxic ones lies so many standard deviations from that of all documents.
+# A term gets a weight and a vector if it is in at least so many training documents.
 LEAST_DOCUMENTS = 3
-LEAST_DEVIATIONS = 4.0
 
 PREDICTED_FROM = 0.7
 
@@ -52,17 +50,23 @@ class Terms(dict):
 
 @dataclass
 class FactorizationMachine:
-    """A score from single terms and, through the products of their vectors, from pairs."""
+    """A score from single terms and, through the products of their vectors, from pairs.
+
+    Each text has the same length: its `known` terms count less the more of them it has.
+    """
 
     bias: float
+    known: np.ndarray
     weights: np.ndarray
     vectors: np.ndarray
 
     def score(self, terms: Sequence[int]) -> float:
         """Probability of label 1 for the terms of one text."""
-        vectors = self.vectors[terms]
+        terms = np.asarray(terms, np.int64)
+        terms = terms[self.known[terms]]
+        n, vectors = max(1, len(terms)), self.vectors[terms]
         pairs = (vectors.sum(axis=0) ** 2 - (vectors**2).sum(axis=0)).sum() / 2
-        return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[terms].sum() + pairs, -30, 30))))
+        return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[terms].sum() / n**0.5 + pairs / n, -30, 30))))
 
 
 def fit_machine(
@@ -76,40 +80,49 @@ def fit_machine(
 ) -> FactorizationMachine:
     """Fit by AdaGrad on small batches of texts, given by their terms.
 
-    Terms that say little about the label would drown the others in long texts; they stay out.
+    The many terms that say little by themselves would drown the others in long texts. So the
+    weight of a term is scaled by how unevenly the labels share it; its vector is not, as the
+    term may still say much beside another one.
     """
     rows, y = [np.asarray(row, np.int64) for row in rows], np.asarray(labels, float)
     rate_of_ones = (y.sum() + 1) / (len(y) + 2)
     terms = np.concatenate([*rows, np.zeros(0, np.int64)])
     seen = np.bincount(terms, minlength=HASHED_TERMS)
     ones = np.bincount(terms, np.repeat(y, [len(row) for row in rows]), minlength=HASHED_TERMS)
-    deviation = (ones - seen * rate_of_ones) / np.sqrt(np.maximum(seen, 1) * rate_of_ones * (1 - rate_of_ones))
-    known = (seen >= LEAST_DOCUMENTS) & (np.abs(deviation) >= LEAST_DEVIATIONS)
+    shares = (ones + 1) / (y.sum() + 2), (seen - ones + 1) / (len(y) - y.sum() + 2)
+    scales = np.ones((HASHED_TERMS, factors + 1))
+    # The last column of the parameters holds the weights, the others the vectors.
+    scales[:, -1] = np.abs(np.log(shares[0] / shares[1]))
+    known = seen >= LEAST_DOCUMENTS
     rows = [row[known[row]] for row in rows]
     random = np.random.default_rng(seed)
-    # The last column of the parameters holds the weights, the others the vectors.
-    table = np.where(known[:, None], random.normal(0, 0.01, (HASHED_TERMS, factors + 1)), 0)
+    table = np.where(known[:, None], random.normal(0, 0.1, (HASHED_TERMS, factors + 1)), 0)
     table[:, -1] = 0
     squares = np.full_like(table, 1e-2)
     bias = float(np.log(rate_of_ones / (1 - rate_of_ones)))
     for _ in range(-(-steps * 64 // max(1, len(rows)))):
         for batch in np.array_split(random.permutation(len(rows)), max(1, len(rows) // 64)):
-            terms = np.concatenate([rows[i] for i in batch])
-            owner = np.repeat(np.arange(len(batch)), [len(rows[i]) for i in batch])
-            values = table[terms]
-            sums = np.zeros((len(batch), factors + 1))
-            np.add.at(sums, owner, values)
-            squared = np.zeros(len(batch))
-            np.add.at(squared, owner, (values[:, :-1] ** 2).sum(axis=1))
+            terms = np.concatenate([*(rows[i] for i in batch), np.zeros(0, np.int64)])
+            lengths = np.array([len(rows[i]) for i in batch], np.int64)
+            owner = np.repeat(np.arange(len(batch)), lengths)
+            scale = scales[terms] / np.sqrt(lengths)[owner, None]
+            values = table[terms] * scale
+            sums = sums_by(owner, values, len(batch))
+            squared = np.bincount(owner, (values[:, :-1] ** 2).sum(axis=1), len(batch))
             z = bias + sums[:, -1] + ((sums[:, :-1] ** 2).sum(axis=1) - squared) / 2
             error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y[batch])[owner, None]
-            slope = np.where(np.arange(factors + 1) < factors, sums[owner] - values, 1) * error
+            slope = np.where(np.arange(factors + 1) < factors, sums[owner] - values, 1) * error * scale
             touched, place = np.unique(terms, return_inverse=True)
-            gradient = decay * table[touched]
-            np.add.at(gradient, place, slope / len(batch))
+            gradient = decay * table[touched] + sums_by(place, slope, len(touched)) / len(batch)
             squares[touched] += gradient**2
             table[touched] -= rate * gradient / np.sqrt(squares[touched])
-    return FactorizationMachine(bias, table[:, -1].copy(), table[:, :-1].copy())
+    table *= scales
+    return FactorizationMachine(bias, known, table[:, -1].copy(), table[:, :-1].copy())
+
+
+def sums_by(owner: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """Sums of the rows of `values` for each of n owners."""
+    return np.stack([np.bincount(owner, column, n) for column in values.T], axis=1)
 
 
 def held_out(doc_id: Column) -> Column:
