@@ -1,6 +1,6 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-Terms are the words of a text, cut to their first letters so that endings don't matter. The
+Terms are the whole words of a text and, in scripts without spaces, pairs of characters. The
 machine learns a weight for each hashed term and, by short vectors, one for each pair of
 terms, such as an insult with the name of a group. Scores come from the text alone.
 """
@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.common import map_texts, read_table
 
-# Letters of a word that make its term, and the number of hashed terms.
-TERM_LETTERS = 4
 HASHED_TERMS = 1 << 18
 
 # Labelled documents that the machine is fitted on at most, and the longest text among them.
@@ -32,20 +30,27 @@ LEAST_DOCUMENTS = 3
 PREDICTED_FROM = 0.7
 
 WORD = re.compile(r"[^\W_]+")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese, where a whole clause looks like one word.
+UNSPACED = re.compile(
+    r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+)
 
 
 class Terms(dict):
-    """Numbers of terms, each hashed once."""
+    """Numbers of the terms in each word, hashed once."""
 
-    def __missing__(self, term: str) -> int:
-        number = self[term] = zlib.crc32(term.encode()) % HASHED_TERMS
-        return number
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        terms = {word}
+        if UNSPACED.search(word):
+            terms.update(word[i : i + 2] for i in range(len(word) - 1))
+        numbers = self[word] = tuple(zlib.crc32(term.encode()) % HASHED_TERMS for term in terms)
+        return numbers
 
     def of(self, text: str) -> list[int]:
         """Distinct hashed terms of a whole text, without case."""
         if len(self) > HASHED_TERMS:
             self.clear()
-        return sorted({self[term] for term in {word[:TERM_LETTERS] for word in WORD.findall(text.lower())}})
+        return sorted({number for word in set(WORD.findall(text.lower())) for number in self[word]})
 
 
 @dataclass
