@@ -90,14 +90,41 @@ def source_targets(sources: DataFrame, schedules: Sequence[Schedule], max_repeat
     return ranked.withColumn("target", F.least(most.cast("double"), F.col("weight") * level)).drop("weight")
 
 
+def fill_gaps(spare: DataFrame, order: list[Column]) -> tuple[DataFrame, DataFrame]:
+    """`before, start` of the documents that fill the gaps of their sources, and `last` that end them.
+
+    Each round takes documents of at most half the gap, in order, while they fit. So it takes all
+    of these or halves the gap, and rounds stay few. Of those left in the end, one at most fits.
+    """
+    filling = None
+    while True:
+        spare = write_and_read(spare.where("size < 2 * gap"), "spare")
+        small = spare.where("size <= gap / 2")
+        if filling is not None and small.isEmpty():
+            break
+        small = sum_of_earlier(small, "part", order, "size", "sum")
+        first = small.groupBy(F.col("source").alias("of_first")).agg(F.min("sum").alias("first"))
+        small = small.join(first, F.col("source").eqNullSafe(F.col("of_first"))).withColumn("sum", F.col("sum") - F.col("first"))
+        small = small.where(F.col("sum") + F.col("size") <= F.col("gap"))
+        start = (F.col("target") - F.col("gap") + F.col("sum")).alias("start")
+        taken = write_and_read(small.select("source", "before", "size", start), "filling")
+        filling = taken if filling is None else filling.union(taken)
+        filled = taken.groupBy(F.col("source").alias("of_filled")).agg(F.sum("size").alias("filled"))
+        spare = spare.join(taken.select("before"), "before", "left_anti")
+        spare = spare.join(filled, F.col("source").eqNullSafe(F.col("of_filled")), "left")
+        spare = spare.withColumn("gap", F.col("gap") - F.coalesce("filled", F.lit(0))).drop("of_filled", "filled")
+    distance = F.struct(F.abs(F.col("gap") - F.col("size")), "mixed")
+    return filling, spare.groupBy("source").agg(F.min_by("before", distance).alias("last")).select("last")
+
+
 def training_positions(
     docs: DataFrame, schedules: Sequence[Schedule] = SCHEDULES, max_repeats: int = MAX_REPEATS
 ) -> DataFrame:
     """`doc_id, text_hash, size, source_size, target, positions`: when each document is due.
 
     A source's documents follow one another in an order set by a hash, again and again, while
-    they fit its target. The document whose size comes closest to what is then missing ends the
-    source. `positions` has the time, 0 to 1, of each copy. A missing text has no words, and texts
+    they fit its target. Where a long one does not, shorter ones behind it fill the gap, and the
+    document whose size comes closest to what is then missing ends the source. `positions` has the time, 0 to 1, of each copy. A missing text has no words, and texts
     without words never come.
     """
     text_hash = F.xxhash64("text")
@@ -117,10 +144,14 @@ def training_positions(
 
     taken = rows.groupBy("source").agg(F.sum(F.col("size") * F.size("starts")).alias("taken"))
     missing = rows.join(taken.select(F.col("source").alias("of_taken"), "taken"), F.col("source").eqNullSafe(F.col("of_taken")))
-    spare = missing.where((F.size("starts") < max_repeats) & (F.col("size") < 2 * (F.col("target") - F.col("taken"))))
-    distance = F.struct(F.abs(F.col("target") - F.col("taken") - F.col("size")), "mixed")
-    last = spare.where("size > 0").groupBy("source").agg(F.min_by("mixed", distance).alias("last"))
-    rows = rows.join(last.select("last"), rows["mixed"] == last["last"], "left")
+    spare = missing.where((F.size("starts") < max_repeats) & (F.col("size") > 0))
+    spare = spare.withColumn("gap", F.col("target") - F.col("taken"))
+    filling, last = fill_gaps(spare.select("part", "source", "mixed", "doc_id", "before", "size", "target", "gap"), order)
+    # Only documents without words share the number of words before them with another one.
+    filling = filling.select(F.col("before").alias("of_filling"), "start")
+    rows = rows.join(filling, (rows["before"] == filling["of_filling"]) & (rows["size"] > 0), "left")
+    rows = rows.withColumn("starts", F.when(F.col("start").isNull(), F.col("starts").cast("array<double>")).otherwise(F.concat(F.col("starts").cast("array<double>"), F.array("start"))))
+    rows = rows.join(last, (rows["before"] == last["last"]) & (rows["size"] > 0), "left")
 
     def time(share: Column) -> Column:
         found = F.lit(None).cast("double")
