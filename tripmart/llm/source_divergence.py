@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ TOP_TERMS = 10
 # Shares are whole billionths.
 WHOLE = 1_000_000_000
 
-# Distinct terms, or pairs of sources, that a task adds up before it hands them on.
+# Distinct terms that a task adds up before it hands them on.
 HELD = 500_000
 
 # Lower-cases A-Z and turns all other ASCII characters but a-z into spaces, in UTF-8 bytes.
@@ -77,55 +78,64 @@ def gap(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), p + q)
 
 
+def unlike(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    return (p - q) ** 2 // (p + q)
+
+
 def shared_terms(paths: DataFrame) -> DataFrame:
     """`lang, source, item, value`: for two sources in order, the correction for terms that both have.
 
     `paths` has, for each language, sorted lists of (source, p, p0) and the number of terms with each:
-    p is the share of such a term in the source, p0 that of a term the source lacks.
+    p is the share of such a term in the source, p0 that of a term the source lacks. Sorted paths
+    that begin alike follow one another, so a node is where a path leaves the one before it.
     """
 
-    def unlike(p: int, q: int) -> int:
-        return (p - q) * (p - q) // (p + q)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs: dict[tuple, int] = defaultdict(int)
-        branch: list[tuple] = []  # the nodes from the root to the last term, and how many terms pass through each
-        passing: list[int] = []
-        of_lang = None
-
-        def close(depth: int) -> None:
-            while len(branch) > depth:
-                source, p, p0 = branch.pop()
-                terms = passing.pop()
-                if passing:
-                    passing[-1] += terms
-                for above, q, q0 in branch:
-                    both = unlike(p, q) - unlike(p, q0) - unlike(p0, q) + unlike(p0, q0)
-                    pairs[of_lang, above, source] += terms * both
-
-        def added_up() -> pa.RecordBatch:
-            rows = [(*pair, value) for pair, value in pairs.items()]
-            pairs.clear()
-            columns = list(zip(*rows)) or [()] * 4
-            kinds = [pa.string()] * 3 + [pa.int64()]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["lang", "source", "item", "value"])
-
         for batch in batches:
-            for lang, path, terms in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                path = [(node["source"], node["p"], node["p0"]) for node in path]
-                same = 0
-                if lang == of_lang:
-                    while same < min(len(path), len(branch)) and path[same] == branch[same]:
-                        same += 1
-                close(same)
-                of_lang = lang
-                branch.extend(path[same:])
-                passing.extend([0] * (len(path) - same))
-                passing[-1] += terms
-                if len(pairs) > HELD:
-                    yield added_up()
-        close(0)
-        yield added_up()
+            if batch.num_rows:
+                yield corrections(batch)
+
+    def corrections(batch: pa.RecordBatch) -> pa.RecordBatch:
+        langs, lists = batch.column(0).dictionary_encode(), batch.column(1)
+        nodes = lists.flatten()
+        sources = nodes.field("source").dictionary_encode()
+        lang, source = (c.indices.to_numpy().astype(np.int64) for c in (langs, sources))
+        p, p0 = nodes.field("p").to_numpy(), nodes.field("p0").to_numpy()
+        lengths = lists.value_lengths().to_numpy().astype(np.int64)
+        starts, row = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(lengths)), lengths)
+        depth = np.arange(len(row)) - starts[row]
+
+        # The same depth of the path before; any place will do where that path is shorter.
+        other = np.minimum(starts[row - 1] + depth, len(row) - 1)
+        alike = (row > 0) & (depth < lengths[row - 1]) & (lang[row] == lang[row - 1])
+        alike &= (source == source[other]) & (p == p[other]) & (p0 == p0[other])
+        leaves = np.minimum.reduceat(np.where(alike, len(row), depth), starts)
+        places = np.flatnonzero(depth >= leaves[row])
+
+        # Terms pass through a node until a later path leaves at its depth or above.
+        before = np.append(0, np.cumsum(batch.column(2).to_numpy()))
+        terms = np.zeros(len(row), np.int64)
+        for d in range(int(lengths.max())):
+            leaving = np.flatnonzero(leaves <= d)
+            passing = np.diff(before[np.append(leaving, len(lengths))])
+            deep = lengths[leaving] > d
+            terms[starts[leaving[deep]] + d] = passing[deep]
+
+        pairs, values = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for up in range(1, int(lengths.max())):
+            node = places[depth[places] >= up]
+            above = node - up
+            both = unlike(p[node], p[above]) - unlike(p[node], p0[above]) - unlike(p0[node], p[above])
+            both += unlike(p0[node], p0[above])
+            pairs.append((lang[row[node]] * len(sources.dictionary) + source[above]) * len(sources.dictionary) + source[node])
+            values.append(terms[node] * both)
+        pairs, place = np.unique(np.concatenate(pairs), return_inverse=True)
+        sums = np.zeros(len(pairs), np.int64)
+        np.add.at(sums, place, np.concatenate(values))
+        rest, item = np.divmod(pairs, len(sources.dictionary))
+        columns = [langs.dictionary.take(pa.array(rest // len(sources.dictionary)))]
+        columns += [sources.dictionary.take(pa.array(which)) for which in (rest % len(sources.dictionary), item)]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(sums)], ["lang", "source", "item", "value"])
 
     ordered = paths.repartitionByRange("lang", "path").sortWithinPartitions("lang", "path")
     return ordered.select("lang", "path", "terms").mapInArrow(run, "lang string, source string, item string, value bigint")
