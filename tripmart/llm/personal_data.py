@@ -189,8 +189,6 @@ def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     never stands in a text without the entity near it, and none if it says nothing about it.
     """
     likely = write_and_read(likely_terms(found), "likely-terms")
-    if likely.isEmpty():
-        return likely.select("term", F.lit(0.0).alias("disclosure"))
     entities = found.select(F.explode("mentions.entity").alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("texts_with"))
     rows = likely.join(texts_with(docs, likely), "term").join(entities, "entity")
     rarity = F.log(F.lit(float(found.count() + 1)) / F.col("texts_with"))
@@ -242,9 +240,6 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     fields = f"key bigint, known {SPANS}, mentions array<struct<entity: string, near: array<string>, far: array<bigint>>>"
     found = write_and_read(map_texts(docs, make, fields), "personal-data")
     terms = disclosing_terms(docs, found)
-    found = found.drop("mentions")
-    if terms.isEmpty():
-        return found.withColumn("spans", F.col("known"))
     more = term_spans(docs, terms).select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), "terms")
     same = found["doc_id"].eqNullSafe(more["_id"]) & (found["key"] == more["_key"])
     spans = F.when(F.col("terms").isNull(), F.col("known")).otherwise(F.sort_array(F.concat("known", "terms")))
