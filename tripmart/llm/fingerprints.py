@@ -147,8 +147,8 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     dealt = docs.withColumn("_place", F.explode(F.filter(places, lambda p: p.isNotNull())))
     order = [F.col("_place.copy") == 2, doc_id.desc_nulls_last(), F.xxhash64("text")]
     window = Window.partitionBy("_place.block").orderBy(*order)
-    for column in columns:
-        dealt = dealt.withColumn(f"next_{column}", F.lead(column).over(window))
+    # All in one step, or each column would deal out all texts again.
+    dealt = dealt.withColumns({f"next_{column}": F.lead(column).over(window) for column in columns})
     return dealt.where("_place.copy = 0").drop("_place")
 
 
