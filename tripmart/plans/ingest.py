@@ -169,6 +169,11 @@ def committed_load_ids(spark: SparkSession, raw_dir: str, after_stamp=None) -> l
     return [r.load_id for r in log.select("load_id").collect()]
 
 
+def read_raw_loads(spark: SparkSession, raw_dir: str, load_ids: list[int]) -> DataFrame:
+    """Raw rows that some loads brought, with their `refresh_id`; no other load's folder is read."""
+    return read_growing_table(spark, raw_dir, RAW_SCHEMA).where(F.col(REFRESH_COLUMN).isin(load_ids))
+
+
 def read_raw_table(
     spark: SparkSession, raw_dir: str, after_stamp=None, keep_refresh_id: bool = False
 ) -> DataFrame:

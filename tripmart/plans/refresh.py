@@ -13,8 +13,13 @@ date, in that order, appending only:
 
 Each mark is read from its own target table. Every refresh writes into its own
 hidden `refresh_id` partition (the load id), so per-load audits are a group-by,
-and nothing already stored is ever rewritten. A refresh with nothing new writes
-nothing, which makes a rerun with no new load a no-op.
+and nothing already stored is ever rewritten. A log names the loads whose refresh is
+done. A refresh reads only the raw folders of the others: the marks have passed
+whatever the earlier ones brought. A rerun with no new load therefore reads and
+writes nothing.
+
+The date dimensions are stored by calendar month as well, and a refresh of the fact
+reads only the months in which its new trips begin or end.
 
 Catching up several loads does not loop over them: the marks only ever rise to
 the running maximum of what each refresh saw, so the refreshes after loads
@@ -27,17 +32,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tripmart.functions.columns import calendar_parts, datetime_key, ntz_literal
 from tripmart.operators import reports
 from tripmart.operators.cleaning import clean_trips, join_dates_by_timestamp
 from tripmart.operators.quality import BLOCKING_TABLES, quality_summary
 from tripmart.operators.star import DROPOFF, PICKUP, dim_payment_type, dim_rate_code, dim_taxi_zone
-from tripmart.plans.ingest import ingest_trip_files, read_load_log, read_raw_table
+from tripmart.plans.ingest import ingest_trip_files, read_load_log, read_raw_loads, read_raw_table
 from tripmart.schemas import (
     CODE_LIST_SCHEMA,
     DATE_DIM_COLUMNS,
@@ -47,7 +51,7 @@ from tripmart.schemas import (
     QUALITY_SUMMARY_SCHEMA,
     RAW_COLUMNS,
 )
-from tripmart.session import small_frame
+from tripmart.session import at_once, small_frame
 from tripmart.sources.tables import REFRESH_COLUMN, read_growing_table, read_or_empty, write_replace
 
 
@@ -92,9 +96,22 @@ def code_lists(payment_types: DataFrame, rate_codes: DataFrame, taxi_zones: Data
     )
 
 
-def read_date_dim(spark: SparkSession, path: str, keep_refresh_id: bool = False) -> DataFrame:
-    df = read_growing_table(spark, path, DATE_DIM_SCHEMA)
-    return df if keep_refresh_id else df.select(*DATE_DIM_COLUMNS)
+# Hidden partition column of the date dimensions: year * 100 + month of `datetime`.
+MONTH_COLUMN = "calendar_month"
+STORED_DATE_SCHEMA = StructType([*DATE_DIM_SCHEMA.fields, StructField(MONTH_COLUMN, IntegerType())])
+
+
+def calendar_month(column: str) -> Column:
+    return (F.year(column) * 100 + F.month(column)).cast("int")
+
+
+def read_date_dim(
+    spark: SparkSession, path: str, keep_refresh_id: bool = False, months: list[int] | None = None
+) -> DataFrame:
+    """A date dimension, or only its folders of some calendar months."""
+    df = read_growing_table(spark, path, STORED_DATE_SCHEMA)
+    df = df if months is None else df.where(F.col(MONTH_COLUMN).isin(months))
+    return df.drop(MONTH_COLUMN) if keep_refresh_id else df.select(*DATE_DIM_COLUMNS)
 
 
 def read_fact(spark: SparkSession, path: str, keep_refresh_id: bool = False) -> DataFrame:
@@ -117,8 +134,8 @@ def filter_after_load_mark(raw: DataFrame, mark) -> DataFrame:
     return raw if mark is None else raw.where(F.col("load_timestamp") > ntz_literal(mark))
 
 
-def append_by_refresh(df: DataFrame, path: str, cluster_by: list[str] | None = None) -> int:
-    """Append rows under their `refresh_id` partition folders unless there are none.
+def append_by_refresh(df: DataFrame, path: str, refresh_ids: list[int], by: list[str], cluster_by: list | None = None) -> int:
+    """Append rows under the folders of `refresh_id` and then `by`; returns how many the refreshes have there.
 
     With `cluster_by`, used when one batch covers several loads, rows are first
     range-partitioned on (refresh_id, *cluster_by). Each task then writes a few
@@ -127,20 +144,13 @@ def append_by_refresh(df: DataFrame, path: str, cluster_by: list[str] | None = N
     over several tasks. Range bounds come from a seeded sample, so a recomputed
     task writes the same rows.
 
-    The rows are persisted (memory, spilling to disk) so counting and writing
-    evaluate the plan once; a lost executor recomputes its blocks from lineage.
-    Returns the number of rows appended.
+    The rows are counted in the folders written, from the files' footers alone.
     """
     if cluster_by:
         df = df.repartitionByRange(REFRESH_COLUMN, *cluster_by)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n = df.count()
-        if n:
-            df.write.mode("append").partitionBy(REFRESH_COLUMN).parquet(path)
-        return n
-    finally:
-        df.unpersist()
+    df.write.mode("append").partitionBy(REFRESH_COLUMN, *by).parquet(path)
+    written = read_growing_table(df.sparkSession, path, StructType([]))
+    return written.where(F.col(REFRESH_COLUMN).isin(refresh_ids)).count()
 
 
 def _prefix_thresholds(spark: SparkSession, maxima: dict[int, object], positions: list[int], start):
@@ -165,22 +175,32 @@ class RefreshBatch:
     `rows` holds the raw columns plus `load_id` (the load that appended the row),
     `refresh_pos` (position of the refresh that first sees the row on the load
     timeline) and `refresh_id` (that refresh's load).
-    `positions` are the batch's refresh positions in load order.
+    `positions` are the batch's refresh positions in load order, `refresh_ids` their loads, and
+    `new_loads` the loads whose rows it holds. `shares_stamp` tells whether two of these carry one stamp.
     """
 
     rows: DataFrame
     positions: list[int]
+    refresh_ids: list[int]
+    new_loads: list[int]
+    shares_stamp: bool
+
+
+def refreshed_loads(spark: SparkSession, paths: MartPaths) -> set[int]:
+    """Loads whose rows the star schema has taken in; control metadata, one small row per load."""
+    return {row.load_id for row in read_or_empty(spark, paths.table("refreshed_loads"), REFRESH_LOG_SCHEMA).collect()}
 
 
 def refresh_batch(spark: SparkSession, paths: MartPaths, load_ids: list[int]) -> RefreshBatch:
     """Place raw rows on the timeline of refreshes after each of `load_ids`.
 
     The refresh after load p sees the raw table as it stood then: rows of loads
-    up to p in load order. A row of a load before the batch is first seen by the
-    batch's first refresh; rows of loads after its last refresh are not seen.
+    up to p in load order. A row of a load before the batch that no refresh has taken in yet is first
+    seen by the batch's first refresh; rows of loads after its last refresh are not seen. Only the
+    folders of these loads are read.
     """
     # The load log has one row per run: control metadata, bounded by the run count.
-    runs = read_load_log(spark, paths.raw).select("load_id", "load_timestamp").collect()
+    runs = read_load_log(spark, paths.raw).select("load_id", "load_timestamp", "appended").collect()
     stamp = {r.load_id: r.load_timestamp for r in runs}
     missing = [i for i in load_ids if i not in stamp]
     if missing:
@@ -189,28 +209,20 @@ def refresh_batch(spark: SparkSession, paths: MartPaths, load_ids: list[int]) ->
     pos = {load_id: k for k, load_id in enumerate(order)}
     batch = sorted(set(load_ids), key=lambda i: pos[i])
     first, last = pos[batch[0]], pos[batch[-1]]
+    done, appended = refreshed_loads(spark, paths), {r.load_id for r in runs if r.appended}
+    new = [i for i in order[: last + 1] if i in appended and i not in done]
     placement = small_frame(
         spark,
-        [(i, max(k, first), order[max(k, first)]) for i, k in pos.items() if k <= last],
+        [(i, max(pos[i], first), order[max(pos[i], first)]) for i in new],
         f"{REFRESH_COLUMN} long, refresh_pos int, target long",
     )
-    raw = read_raw_table(spark, paths.raw, keep_refresh_id=True)
-    rows = raw.join(placement, REFRESH_COLUMN, "inner").select(
+    rows = read_raw_loads(spark, paths.raw, new).join(placement, REFRESH_COLUMN, "inner").select(
         *RAW_COLUMNS,
         F.col(REFRESH_COLUMN).alias("load_id"),
         "refresh_pos",
         F.col("target").alias(REFRESH_COLUMN),
     )
-    return RefreshBatch(rows, [pos[i] for i in batch])
-
-
-def stamps_between(dim: DataFrame, lo, hi) -> DataFrame:
-    """Dimension rows with `datetime` in [lo, hi].
-
-    Literal bounds reach the Parquet scan, so a refresh reads only the row groups
-    of the dimension that can match its new rows instead of shuffling all of it.
-    """
-    return dim.where((F.col("datetime") >= ntz_literal(lo)) & (F.col("datetime") <= ntz_literal(hi)))
+    return RefreshBatch(rows, [pos[i] for i in batch], batch, new, len({stamp[i] for i in new}) < len(new))
 
 
 def _first_seen(stamps: DataFrame) -> DataFrame:
@@ -227,7 +239,6 @@ def refresh_date_dimension(
     dim_path: str,
     column: str,
     late: str = "drop",
-    fact_mark=None,
 ) -> int:
     """Append to a date dimension what one refresh per load of the batch adds.
 
@@ -238,52 +249,51 @@ def refresh_date_dimension(
     lies above the mark in force before that refresh, and never later.
 
     late="keep": each refresh adds every timestamp the dimension lacks, so a
-    timestamp enters at its earliest refresh unless already held. Rows loaded before
-    the fact's mark were seen by earlier refreshes; those with the same stamp may be new.
+    timestamp enters at its earliest refresh unless already held. Only the months of the new
+    timestamps are looked up.
 
-    Returns the number of rows appended.
+    Returns the number of rows that the batch's refreshes have in the dimension.
     """
-    existing = read_date_dim(spark, dim_path)
-    rows = batch.rows
-    if late == "keep" and fact_mark is not None:
-        rows = rows.where(F.col("load_timestamp") >= ntz_literal(fact_mark))
-    stamps = rows.select(F.col(column).alias("datetime"), "refresh_pos", REFRESH_COLUMN).where(
+    stamps = batch.rows.select(F.col(column).alias("datetime"), "refresh_pos", REFRESH_COLUMN).where(
         F.col("datetime").isNotNull()
     )
     if late == "drop":
-        mark = high_water_mark(existing, "datetime")
-        stamps = filter_after_event_mark(stamps, mark, "datetime").persist(StorageLevel.MEMORY_AND_DISK)
-        # Largest candidate timestamp per refresh: one small row per load.
-        maxima = {
-            r.refresh_pos: r.mx
-            for r in stamps.groupBy("refresh_pos").agg(F.max("datetime").alias("mx")).collect()
-        }
-        thresholds = _prefix_thresholds(spark, maxima, batch.positions, mark)
-        new = _first_seen(stamps).join(thresholds, "refresh_pos", "inner").where(
-            F.col("threshold").isNull() | (F.col("datetime") > F.col("threshold"))
-        )
+        mark = high_water_mark(read_date_dim(spark, dim_path), "datetime")
+        stamps = filter_after_event_mark(stamps, mark, "datetime")
+        new = _first_seen(stamps)
+        if len(batch.positions) > 1:
+            # Largest candidate timestamp per refresh: one small row per load.
+            maxima = {
+                r.refresh_pos: r.mx
+                for r in stamps.groupBy("refresh_pos").agg(F.max("datetime").alias("mx")).collect()
+            }
+            thresholds = _prefix_thresholds(spark, maxima, batch.positions, mark)
+            new = new.join(thresholds, "refresh_pos", "inner").where(
+                F.col("threshold").isNull() | (F.col("datetime") > F.col("threshold"))
+            )
     elif late == "keep":
-        span = stamps.agg(F.min("datetime"), F.max("datetime")).first()
-        if span[0] is None:
-            return 0
-        held = stamps_between(existing, span[0], span[1]).select("datetime")
+        held = read_date_dim(spark, dim_path, months=months_of(stamps, "datetime")[0]).select("datetime")
         new = _first_seen(stamps).join(held, "datetime", "left_anti")
     else:
         raise ValueError(f"late must be 'drop' or 'keep', not {late!r}")
     cluster = ["datetime"] if len(batch.positions) > 1 else None
-    try:
-        return append_by_refresh(date_dimension_rows_with_refresh(new), dim_path, cluster)
-    finally:
-        stamps.unpersist()
+    return append_by_refresh(date_dimension_rows_with_refresh(new), dim_path, batch.refresh_ids, [MONTH_COLUMN], cluster)
+
+
+def months_of(rows: DataFrame, *columns: str) -> list[list[int]]:
+    """The calendar months that occur in each column; however many rows, there are few months."""
+    found = rows.agg(*[F.collect_set(calendar_month(column)).alias(column) for column in columns]).first()
+    return [sorted(months) for months in found]
 
 
 def date_dimension_rows_with_refresh(stamps: DataFrame) -> DataFrame:
-    """Date dimension rows of `stamps.datetime`, keeping the `refresh_id` column."""
+    """Date dimension rows of `stamps.datetime` with both hidden partition columns."""
     return stamps.select(
         datetime_key("datetime").alias("datetime_id"),
         "datetime",
         *calendar_parts("datetime"),
         REFRESH_COLUMN,
+        calendar_month("datetime").alias(MONTH_COLUMN),
     )
 
 
@@ -297,35 +307,31 @@ def refresh_fact(spark: SparkSession, batch: RefreshBatch, paths: MartPaths, cod
     it, so a row's validity does not depend on which refresh looks at it; the
     mark in force before refresh p is the stored mark raised by the largest valid
     stamp of every earlier refresh. A valid row is appended by the earliest
-    refresh that sees it if its stamp lies above that mark, and never later.
+    refresh that sees it if its stamp lies above that mark, and never later. As loads come in the
+    order of their stamps, only loads that share one can fall behind the mark.
     """
     rows = filter_after_load_mark(batch.rows, fact_mark)
     valid = clean_trips(rows, codes.payment, codes.rate, codes.zone)
-    span = valid.agg(F.min(PICKUP), F.max(PICKUP), F.min(DROPOFF), F.max(DROPOFF)).first()
-    if span[0] is None:
-        return 0
+    pickup_months, dropoff_months = months_of(valid, PICKUP, DROPOFF)
     valid = join_dates_by_timestamp(
         valid,
-        stamps_between(read_date_dim(spark, paths.pickup_dim), span[0], span[1]),
-        stamps_between(read_date_dim(spark, paths.dropoff_dim), span[2], span[3]),
+        read_date_dim(spark, paths.pickup_dim, months=pickup_months),
+        read_date_dim(spark, paths.dropoff_dim, months=dropoff_months),
     )
-    keyed = project_fact_columns_with(valid).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    new = project_fact_columns_with(valid)
+    if batch.shares_stamp:
         maxima = {
             r.refresh_pos: r.mx
-            for r in keyed.groupBy("refresh_pos").agg(F.max("load_timestamp").alias("mx")).collect()
+            for r in new.groupBy("refresh_pos").agg(F.max("load_timestamp").alias("mx")).collect()
         }
         thresholds = _prefix_thresholds(spark, maxima, batch.positions, fact_mark)
-        new = (
-            keyed.join(thresholds, "refresh_pos", "inner")
-            .where(F.col("threshold").isNull() | (F.col("load_timestamp") > F.col("threshold")))
-            .select(*FACT_COLUMNS, REFRESH_COLUMN)
-            .distinct()
+        new = new.join(thresholds, "refresh_pos", "inner").where(
+            F.col("threshold").isNull() | (F.col("load_timestamp") > F.col("threshold"))
         )
-        cluster = ["pickup_datetime_id"] if len(batch.positions) > 1 else None
-        return append_by_refresh(new, paths.fact, cluster)
-    finally:
-        keyed.unpersist()
+    new = new.select(*FACT_COLUMNS, REFRESH_COLUMN).distinct()
+    # The hash lets a pickup time that many trips share spread over several tasks.
+    cluster = ["pickup_datetime_id", F.xxhash64(*FACT_COLUMNS)] if len(batch.positions) > 1 else None
+    return append_by_refresh(new, paths.fact, batch.refresh_ids, [], cluster)
 
 
 def project_fact_columns_with(trips: DataFrame) -> DataFrame:
@@ -354,17 +360,21 @@ def refresh_star(
     Given one load this is a single refresh; given several it is their sequence,
     computed in one pass per table (see the two steps above). Marks are read from
     the target tables, the dimensions are written before the fact, rows are only
-    appended, and a rerun with nothing new appends nothing. Returns the rows
-    appended per table.
+    appended, and a rerun with nothing new appends nothing. Returns the rows that these
+    refreshes have in each table, or zeros if there was nothing new.
     """
     ids = [load_ids] if isinstance(load_ids, int) else list(load_ids)
     batch = refresh_batch(spark, paths, ids)
+    if not batch.new_loads:
+        return {"pickup": 0, "dropoff": 0, "fact": 0}
+    pickup, dropoff = at_once(
+        lambda: refresh_date_dimension(spark, batch, paths.pickup_dim, PICKUP, late),
+        lambda: refresh_date_dimension(spark, batch, paths.dropoff_dim, DROPOFF, late),
+    )
     fact_mark = high_water_mark(read_fact(spark, paths.fact), "load_timestamp")
-    added = {
-        "pickup": refresh_date_dimension(spark, batch, paths.pickup_dim, PICKUP, late, fact_mark),
-        "dropoff": refresh_date_dimension(spark, batch, paths.dropoff_dim, DROPOFF, late, fact_mark),
-    }
-    added["fact"] = refresh_fact(spark, batch, paths, codes, fact_mark)
+    added = {"pickup": pickup, "dropoff": dropoff, "fact": refresh_fact(spark, batch, paths, codes, fact_mark)}
+    log = spark.createDataFrame([(load_id,) for load_id in batch.new_loads], REFRESH_LOG_SCHEMA)
+    log.coalesce(1).write.mode("append").parquet(paths.table("refreshed_loads"))
     return added
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +37,7 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when `df` has at most `max_rows` rows now; reads no more than max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    return len(df.select(F.lit(1)).limit(max_rows + 1).collect()) <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -47,3 +49,14 @@ def small_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFram
     """A DataFrame of driver-side control rows (one per load), broadcast if within the bound."""
     df = spark.createDataFrame(rows, schema)
     return F.broadcast(df) if len(rows) <= BROADCAST_MAX_ROWS else df
+
+
+def in_memory(df: DataFrame) -> DataFrame:
+    """A small table as local data of the plan, read once; a larger one as it is."""
+    return df.sparkSession.createDataFrame(df.toArrow(), df.schema) if is_small(df) else df
+
+
+def at_once(*actions: Callable[[], object]) -> list:
+    """Results of independent actions whose jobs share the cluster instead of waiting for each other."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        return [done.result() for done in [pool.submit(action) for action in actions]]
