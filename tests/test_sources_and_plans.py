@@ -16,7 +16,7 @@ from tripmart.functions.columns import (
     to_timestamp_ntz,
 )
 from tripmart.operators import reports, star
-from tripmart.plans import ingest, refresh
+from tripmart.plans import ingest, mart, refresh
 from tripmart.schemas import CURRENT_LAYOUT, FILE_LOADS_SCHEMA, ZONE_LIST_SCHEMA
 from tripmart.session import new_run_dir
 from tripmart.sources.tables import load_lookup_csv
@@ -100,13 +100,13 @@ def test_mart_stops_before_reports_on_a_failed_check(spark):
     loads = spark.createDataFrame([(1, name, T(2024, 2, 1))], FILE_LOADS_SCHEMA)
     args = (spark, landed, loads, payment_types(spark), rate_codes(spark), taxi_zones(spark))
     stopped = refresh.MartPaths(new_run_dir(spark, "test-mart-raise"))
-    with pytest.raises(refresh.FailedChecks, match="dim_pickup_date.datetime_id unique"):
-        refresh.refresh_trip_mart(*args, stopped)
+    with pytest.raises(mart.FailedChecks, match="dim_pickup_date.datetime_id unique"):
+        mart.refresh_trip_mart(*args, stopped)
     summary = spark.read.parquet(stopped.table("quality_summary")).where("NOT passed").collect()
     assert [(r.table_name, r.check_name) for r in summary] == [("dim_pickup_date", "unique")]
     assert not os.path.exists(stopped.table("total_amount_per_zone").removeprefix("file:"))
     warned = refresh.MartPaths(new_run_dir(spark, "test-mart-warn"))
-    refresh.refresh_trip_mart(*args, warned, on_failure="warn")
+    mart.refresh_trip_mart(*args, warned, on_failure="warn")
     report = spark.read.parquet(warned.table("total_amount_per_zone")).collect()
     # Keyed by millisecond, the two trips become one fact row.
     assert [(r.zone, r.total_amount) for r in report] == [("Field", 13.5)]
@@ -123,12 +123,12 @@ def test_a_failed_load_does_not_stop_the_next_and_done_loads_stay(spark):
     loads = spark.createDataFrame([(1, first, T(2024, 2, 1)), (2, second, T(2024, 3, 1))], FILE_LOADS_SCHEMA)
     args = (spark, landed, loads, payment_types(spark), rate_codes(spark), taxi_zones(spark))
     paths = refresh.MartPaths(new_run_dir(spark, "test-mart-two"))
-    with pytest.raises(refresh.FailedChecks, match="load 1: .*load 2: "):
-        refresh.refresh_trip_mart(*args, paths)
+    with pytest.raises(mart.FailedChecks, match="load 1: .*load 2: "):
+        mart.refresh_trip_mart(*args, paths)
     assert refresh.read_fact(spark, paths.fact).count() == 2
     root = paths.root.removeprefix("file:")
     files = {f: os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(root) for f in names}
-    refresh.refresh_trip_mart(*args, paths)
+    mart.refresh_trip_mart(*args, paths)
     assert files == {f: os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(root) for f in names}
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import quality, reports, star
 from tripmart.operators.cleaning import RULES, flag_rule_failures
-from tripmart.plans import ingest, landing, load_checks, refresh, reload
+from tripmart.plans import ingest, landing, load_checks, mart, refresh, reload
 from tripmart.plans.refresh import CodeLists, MartPaths
 from tripmart.schemas import (
     CURRENT_LAYOUT,
@@ -400,10 +400,10 @@ def load_landing_folder(
 
 
 def refresh_trip_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch up all loads end to end, in warn mode; returns the final revenue-per-zone report."""
+    """One end-to-end run after each load, in warn mode; returns the final revenue-per-zone report."""
     inputs = read_inputs(spark, data_dir)
     paths = MartPaths(new_run_dir(spark, "mart"))
-    refresh.refresh_trip_mart(
+    mart.refresh_trip_mart(
         spark,
         inputs.landed,
         inputs.file_loads,
@@ -412,7 +412,6 @@ def refresh_trip_mart(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.taxi_zones,
         paths,
         on_failure="warn",
-        catch_up=True,
     )
     return spark.read.parquet(paths.table("total_amount_per_zone"))
 

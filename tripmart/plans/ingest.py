@@ -29,7 +29,7 @@ from pyspark.sql.types import (
 
 from tripmart.functions.columns import ntz_literal
 from tripmart.schemas import RAW_COLUMNS, RAW_SCHEMA
-from tripmart.session import broadcast_if_small
+from tripmart.session import broadcast_if_small, small_frame
 from tripmart.sources.tables import REFRESH_COLUMN, read_growing_table, read_or_empty
 
 LOAD_LOG_SCHEMA = StructType(
@@ -105,36 +105,26 @@ def ingest_trip_files(
     runs and are written with dynamic partition overwrite, one folder per run.
     Returns the number of rows appended.
     """
-    log = read_load_log(spark, raw_dir)
-    pending = file_loads.join(log.select("load_id"), "load_id", "left_anti")
-    if load_ids is not None:
-        pending = pending.where(F.col("load_id").isin(list(load_ids)))
-    named = log.select("source_file").distinct().withColumn("_named", F.lit(True))
-    runs = (
-        pending.withColumn("_rank", F.row_number().over(_load_order()))
-        .join(named, "source_file", "left")
-        .select(
-            "load_id",
-            "source_file",
-            "load_timestamp",
-            ((F.col("_rank") == 1) & F.col("_named").isNull()).alias("first_load"),
-        )
-    )
-    # One row per pending run: control metadata, bounded by the number of runs.
-    run_rows = runs.collect()
-    if not run_rows:
+    # One row per run of a file: control metadata, bounded by the number of runs.
+    log = read_load_log(spark, raw_dir).select("load_id", "source_file").collect()
+    logged, named = {r.load_id for r in log}, {r.source_file for r in log}
+    wanted = None if load_ids is None else set(load_ids)
+    runs = file_loads.select("load_id", "source_file", "load_timestamp").collect()
+    runs = [r for r in runs if r.load_id not in logged and (wanted is None or r.load_id in wanted)]
+    if not runs:
         return 0
-    first_ids = [r.load_id for r in run_rows if r.first_load]
+    firsts = {}
+    for r in sorted(runs, key=lambda r: (r.load_timestamp, r.load_id)):
+        if r.source_file not in named:
+            firsts.setdefault(r.source_file, r)
     counts: dict[int, int] = {}
-    if first_ids:
-        firsts = runs.where(F.col("first_load")).select(
-            "source_file", F.col("load_id").alias(REFRESH_COLUMN), "load_timestamp"
-        )
+    if firsts:
+        stamps = [(r.source_file, r.load_id, r.load_timestamp) for r in firsts.values()]
+        stamps = small_frame(spark, stamps, f"source_file string, {REFRESH_COLUMN} long, load_timestamp timestamp_ntz")
         # The named files, as a literal list the scan can use to skip other files' data.
-        files = [r.source_file for r in run_rows if r.first_load]
         rows = (
-            landed.where(F.col("source_file").isin(files))
-            .join(broadcast_if_small(firsts), "source_file", "inner")
+            landed.where(F.col("source_file").isin([*firsts]))
+            .join(stamps, "source_file", "inner")
             .select(*RAW_COLUMNS, REFRESH_COLUMN)
         )
         (
@@ -143,22 +133,15 @@ def ingest_trip_files(
             .partitionBy(REFRESH_COLUMN)
             .parquet(raw_dir)
         )
-        written = (
-            read_growing_table(spark, raw_dir, RAW_SCHEMA)
-            .where(F.col(REFRESH_COLUMN).isin(first_ids))
-            .groupBy(REFRESH_COLUMN)
-            .count()
-            .collect()
-        )
-        counts = {r[REFRESH_COLUMN]: r["count"] for r in written}
+        written = read_raw_loads(spark, raw_dir, [r.load_id for r in firsts.values()]).groupBy(REFRESH_COLUMN).count()
+        counts = {r[REFRESH_COLUMN]: r["count"] for r in written.collect()}
     entries = [
-        (r.load_id, r.source_file, r.load_timestamp, bool(r.first_load), int(counts.get(r.load_id, 0)))
-        for r in run_rows
+        (r.load_id, r.source_file, r.load_timestamp, firsts.get(r.source_file) is r, counts.get(r.load_id, 0))
+        for r in runs
     ]
-    spark.createDataFrame(entries, LOAD_LOG_SCHEMA).write.mode("append").parquet(
-        load_log_path(raw_dir)
-    )
-    return sum(e[4] for e in entries)
+    log = small_frame(spark, entries, "load_id long, source_file string, load_timestamp timestamp_ntz, first_load boolean, appended long")
+    log.write.mode("append").parquet(load_log_path(raw_dir))
+    return sum(counts.values())
 
 
 def committed_load_ids(spark: SparkSession, raw_dir: str, after_stamp=None) -> list[int]:

@@ -1,4 +1,4 @@
-"""Incremental refresh of the star schema, and the end-to-end mart run.
+"""Incremental refresh of the star schema.
 
 After each load run the refresh brings the two date dimensions and the fact up to
 date, in that order, appending only:
@@ -37,22 +37,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tripmart.functions.columns import calendar_parts, datetime_key, ntz_literal
-from tripmart.operators import reports
 from tripmart.operators.cleaning import clean_trips, join_dates_by_timestamp
-from tripmart.operators.quality import BLOCKING_TABLES, quality_summary
 from tripmart.operators.star import DROPOFF, PICKUP, dim_payment_type, dim_rate_code, dim_taxi_zone
 from tripmart.plans.ingest import ingest_trip_files, read_load_log, read_raw_loads, read_raw_table
 from tripmart.schemas import (
-    CODE_LIST_SCHEMA,
     DATE_DIM_COLUMNS,
     DATE_DIM_SCHEMA,
     FACT_COLUMNS,
     FACT_SCHEMA,
-    QUALITY_SUMMARY_SCHEMA,
     RAW_COLUMNS,
 )
 from tripmart.session import at_once, small_frame
-from tripmart.sources.tables import REFRESH_COLUMN, read_growing_table, read_or_empty, write_replace
+from tripmart.sources.tables import REFRESH_COLUMN, read_growing_table, read_or_empty
 
 
 @dataclass(frozen=True)
@@ -168,6 +164,9 @@ def _prefix_thresholds(spark: SparkSession, maxima: dict[int, object], positions
     return small_frame(spark, rows, "refresh_pos int, threshold timestamp_ntz")
 
 
+REFRESH_LOG_SCHEMA = StructType([StructField("load_id", LongType())])
+
+
 @dataclass(frozen=True)
 class RefreshBatch:
     """Refreshes to run, one after each listed load, and the raw rows each first sees.
@@ -186,9 +185,13 @@ class RefreshBatch:
     shares_stamp: bool
 
 
-def refreshed_loads(spark: SparkSession, paths: MartPaths) -> set[int]:
-    """Loads whose rows the star schema has taken in; control metadata, one small row per load."""
-    return {row.load_id for row in read_or_empty(spark, paths.table("refreshed_loads"), REFRESH_LOG_SCHEMA).collect()}
+def logged_loads(spark: SparkSession, log: str) -> set[int]:
+    """Loads that a log names as done; control metadata, one small row per load."""
+    return {row.load_id for row in read_or_empty(spark, log, REFRESH_LOG_SCHEMA).collect()}
+
+
+def log_loads(spark: SparkSession, log: str, load_ids: list[int]) -> None:
+    small_frame(spark, [(load_id,) for load_id in load_ids], "load_id long").write.mode("append").parquet(log)
 
 
 def refresh_batch(spark: SparkSession, paths: MartPaths, load_ids: list[int]) -> RefreshBatch:
@@ -209,7 +212,7 @@ def refresh_batch(spark: SparkSession, paths: MartPaths, load_ids: list[int]) ->
     pos = {load_id: k for k, load_id in enumerate(order)}
     batch = sorted(set(load_ids), key=lambda i: pos[i])
     first, last = pos[batch[0]], pos[batch[-1]]
-    done, appended = refreshed_loads(spark, paths), {r.load_id for r in runs if r.appended}
+    done, appended = logged_loads(spark, paths.table("refreshed_loads")), {r.load_id for r in runs if r.appended}
     new = [i for i in order[: last + 1] if i in appended and i not in done]
     placement = small_frame(
         spark,
@@ -373,8 +376,7 @@ def refresh_star(
     )
     fact_mark = high_water_mark(read_fact(spark, paths.fact), "load_timestamp")
     added = {"pickup": pickup, "dropoff": dropoff, "fact": refresh_fact(spark, batch, paths, codes, fact_mark)}
-    log = spark.createDataFrame([(load_id,) for load_id in batch.new_loads], REFRESH_LOG_SCHEMA)
-    log.coalesce(1).write.mode("append").parquet(paths.table("refreshed_loads"))
+    log_loads(spark, paths.table("refreshed_loads"), batch.new_loads)
     return added
 
 
@@ -463,96 +465,6 @@ def run_incremental(
     refresh_star(spark, paths, codes, [r.load_id for r in runs], late)
 
 
-class FailedChecks(RuntimeError):
-    """A dimension or fact check failed, so the reports were not rebuilt."""
-
-
-REFRESH_LOG_SCHEMA = StructType([StructField("load_id", LongType())])
-
-REPORT_TABLES = [
-    "trips_per_payment_method",
-    "total_amount_per_zone",
-    "total_amount_per_month",
-    "average_trip_duration_per_hour",
-]
-
-
-def refresh_trip_mart(
-    spark: SparkSession,
-    landed: DataFrame,
-    file_loads: DataFrame,
-    payment_types: DataFrame,
-    rate_codes: DataFrame,
-    taxi_zones: DataFrame,
-    paths: MartPaths,
-    on_failure: str = "raise",
-    late: str = "drop",
-    catch_up: bool = False,
-) -> None:
-    """End-to-end run after each load, in load order: ingest, dimensions, fact, checks, reports.
-
-    A log beside the tables names the loads whose run is done; they are not run again, so a
-    call without a new load changes no table. A run that stopped half-way is taken up again.
-    A failed dimension or fact check skips that load's reports, and the loads after it still
-    run; FailedChecks at the end names them all. With on_failure="warn" the reports are built
-    anyway. Raw-table checks only report.
-
-    With `catch_up` all open loads share one run: raw table, dimensions and fact become what one
-    run per load makes of them, but checks and reports are made once, after the last load.
-    """
-    log = paths.table("refresh_log")
-    done = {r.load_id for r in read_or_empty(spark, log, REFRESH_LOG_SCHEMA).collect()}
-    failures = []
-    pending = [run.load_id for run in ordered_loads(file_loads) if run.load_id not in done]
-    for ids in [pending] if catch_up and pending else [[load_id] for load_id in pending]:
-        ingest_trip_files(spark, landed, file_loads, paths.raw, load_ids=ids)
-        write_replace(dim_payment_type(payment_types), paths.table("dim_payment_type"))
-        write_replace(dim_rate_code(rate_codes), paths.table("dim_rate_code"))
-        write_replace(dim_taxi_zone(taxi_zones), paths.table("dim_taxi_zone"))
-        codes = CodeLists(
-            read_or_empty(spark, paths.table("dim_payment_type"), CODE_LIST_SCHEMA),
-            read_or_empty(spark, paths.table("dim_rate_code"), CODE_LIST_SCHEMA),
-            spark.read.parquet(paths.table("dim_taxi_zone")),
-        )
-        refresh_star(spark, paths, codes, ids, late)
-        try:
-            publish_checks_and_reports(spark, paths, codes, on_failure, label=f"load {ids[-1]}")
-        except FailedChecks as failed:
-            failures.append(str(failed))
-        spark.createDataFrame([(load_id,) for load_id in ids], REFRESH_LOG_SCHEMA).write.mode("append").parquet(log)
-    if failures:
-        raise FailedChecks("; ".join(failures))
-
-
-def publish_checks_and_reports(
-    spark: SparkSession, paths: MartPaths, codes: CodeLists, on_failure: str = "raise", label: str = ""
-) -> None:
-    """Write the 27-check summary, stop on a failed blocking check, then replace the reports."""
-    fact = read_fact(spark, paths.fact)
-    pickup = read_date_dim(spark, paths.pickup_dim)
-    dropoff = read_date_dim(spark, paths.dropoff_dim)
-    summary = quality_summary(
-        read_raw_table(spark, paths.raw), pickup, dropoff, codes.zone, codes.rate, codes.payment, fact
-    )
-    write_replace(summary, paths.table("quality_summary"))
-    failed = (
-        spark.read.schema(QUALITY_SUMMARY_SCHEMA)
-        .parquet(paths.table("quality_summary"))
-        .where(~F.col("passed") & F.col("table_name").isin(BLOCKING_TABLES))
-        .select("table_name", "column_name", "check_name", "failures")
-        .collect()
-    )
-    if failed and on_failure != "warn":
-        names = ", ".join(f"{r.table_name}.{r.column_name} {r.check_name}" for r in failed)
-        raise FailedChecks(f"{label}: failed checks: {names}")
-    write_replace(reports.trips_per_payment_method(fact, codes.payment), paths.table(REPORT_TABLES[0]))
-    write_replace(reports.total_amount_per_zone(fact, codes.zone), paths.table(REPORT_TABLES[1]))
-    write_replace(reports.total_amount_per_month(fact, pickup), paths.table(REPORT_TABLES[2]))
-    write_replace(
-        reports.average_trip_duration_per_hour(fact, pickup, dropoff), paths.table(REPORT_TABLES[3])
-    )
-
-
 def refresh_marks(spark: SparkSession, paths: MartPaths) -> DataFrame:
     """The three high-water marks that steer the next refresh, as one row."""
     p = read_date_dim(spark, paths.pickup_dim).agg(F.max("datetime").alias("pickup_mark"))

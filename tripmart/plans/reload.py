@@ -17,7 +17,7 @@ from tripmart.operators.star import project_fact_columns
 from tripmart.plans.refresh import CodeLists, MartPaths
 from tripmart.schemas import FACT_COLUMNS, FACT_SCHEMA, FILE_LOADS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from tripmart.session import broadcast_if_small
-from tripmart.sources.tables import REFRESH_COLUMN, read_growing_table, read_or_empty
+from tripmart.sources.tables import REFRESH_COLUMN, read_growing_table, read_or_empty, write_loads
 
 
 def last_loads(file_loads: DataFrame) -> DataFrame:
@@ -52,15 +52,6 @@ def read_reloaded_fact(spark: SparkSession, paths: MartPaths) -> DataFrame:
     return fact.select(*FACT_COLUMNS).distinct()
 
 
-def _write_loads(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(REFRESH_COLUMN)
-        .parquet(path)
-    )
-
-
 def reload_trip_files(
     spark: SparkSession, landed: DataFrame, file_loads: DataFrame, codes: CodeLists, paths: MartPaths
 ) -> int:
@@ -77,11 +68,11 @@ def reload_trip_files(
         return 0
     runs = last_loads(pending)
     rows = landed.join(broadcast_if_small(runs), "source_file", "inner")
-    _write_loads(rows.select(*RAW_COLUMNS, REFRESH_COLUMN), paths.raw)
+    write_loads(rows.select(*RAW_COLUMNS, REFRESH_COLUMN), paths.raw)
     written = read_growing_table(spark, paths.raw, RAW_SCHEMA).join(
         broadcast_if_small(runs.select(REFRESH_COLUMN)), REFRESH_COLUMN, "left_semi"
     )
     trips = clean_trips(written, codes.payment, codes.rate, codes.zone)
-    _write_loads(project_fact_columns(trips, REFRESH_COLUMN).distinct(), paths.fact)
+    write_loads(project_fact_columns(trips, REFRESH_COLUMN).distinct(), paths.fact)
     pending.write.mode("append").parquet(_log_path(paths))
     return n_pending

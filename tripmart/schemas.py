@@ -187,6 +187,29 @@ LOAD_CHECKS_SCHEMA = StructType(
     ]
 )
 
+# Failures of a check that began at one load. `value` is the text of a flag that isn't accepted, so
+# that a later load with it adds no failure.
+FAILURES_SCHEMA = StructType(
+    [
+        StructField("table_name", StringType()),
+        StructField("column_name", StringType()),
+        StructField("check_name", StringType()),
+        StructField("value", StringType()),
+        StructField("introduced", LongType()),
+    ]
+)
+
+# Sums of one load for one report: `key` is a payment code, zone id, month or hour, `c` cents or
+# minutes, `n` trips.
+REPORT_PARTS_SCHEMA = StructType(
+    [
+        StructField("report", StringType()),
+        StructField("key", IntegerType()),
+        StructField("c", LongType()),
+        StructField("n", LongType()),
+    ]
+)
+
 # Accepted payment method labels of the payment code list, in code order 1 to 6.
 PAYMENT_TYPE_NAMES = ["Credit card", "Cash", "No charge", "Dispute", "Unknown", "Voided trip"]
 

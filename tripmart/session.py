@@ -6,8 +6,11 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Largest lookup table, in rows, that is ever broadcast. Code lists hold a handful of
 # rows and the zone list a few hundred; anything bigger is joined by shuffle instead.
@@ -47,7 +50,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 def small_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A DataFrame of driver-side control rows (one per load), broadcast if within the bound."""
-    df = spark.createDataFrame(rows, schema)
+    fields = StructType.fromDDL(schema)
+    columns = list(zip(*rows)) or [()] * len(fields)
+    kinds = to_arrow_schema(fields)
+    arrow = pa.Table.from_arrays([pa.array(column, kind.type) for column, kind in zip(columns, kinds)], schema=kinds)
+    df = spark.createDataFrame(arrow, fields)
     return F.broadcast(df) if len(rows) <= BROADCAST_MAX_ROWS else df
 
 

@@ -35,6 +35,16 @@ def read_growing_table(spark: SparkSession, path: str, schema: StructType) -> Da
     return read_or_empty(spark, path, with_refresh_column(schema))
 
 
+def write_loads(df: DataFrame, path: str) -> None:
+    """Write the `refresh_id` folders of some loads, in place of what earlier runs left there."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(REFRESH_COLUMN)
+        .parquet(path)
+    )
+
+
 def write_replace(df: DataFrame, path: str) -> None:
     """Rebuild a table in full: code dimensions, check summary and reports."""
     df.write.mode("overwrite").parquet(path)
