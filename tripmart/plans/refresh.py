@@ -31,6 +31,7 @@ load is exactly the single refresh described above.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tripmart.functions.columns import calendar_parts, datetime_key, ntz_literal
 from tripmart.operators.cleaning import clean_trips, join_dates_by_timestamp
+from tripmart.operators.quality import code_list_checks, found_marker
 from tripmart.operators.star import DROPOFF, PICKUP, dim_payment_type, dim_rate_code, dim_taxi_zone
 from tripmart.plans.ingest import ingest_trip_files, read_load_log, read_raw_loads, read_raw_table
 from tripmart.schemas import (
@@ -47,7 +49,7 @@ from tripmart.schemas import (
     FACT_SCHEMA,
     RAW_COLUMNS,
 )
-from tripmart.session import at_once, small_frame
+from tripmart.session import at_once, in_memory, small_frame
 from tripmart.sources.tables import REFRESH_COLUMN, read_growing_table, read_or_empty
 
 
@@ -85,6 +87,23 @@ class CodeLists:
     rate: DataFrame
     zone: DataFrame
 
+    @cached_property
+    def found(self) -> dict[str, DataFrame]:
+        """Listed codes for each coded column of the raw table, worked out once for all loads of a run."""
+        zones = in_memory(found_marker(self.zone, "location_id", "pulocationid"))
+        as_dropoff = {"pulocationid": "dolocationid", "_pulocationid_found": "_dolocationid_found"}
+        return {
+            "ratecodeid": in_memory(found_marker(self.rate, "id", "ratecodeid")),
+            "payment_type": in_memory(found_marker(self.payment, "id", "payment_type")),
+            "pulocationid": zones,
+            "dolocationid": zones.withColumnsRenamed(as_dropoff),
+        }
+
+    @cached_property
+    def failures(self) -> DataFrame:
+        """Failures of the checks on the code dimensions themselves, also worked out once."""
+        return in_memory(code_list_checks(self.zone, self.rate, self.payment))
+
 
 def code_lists(payment_types: DataFrame, rate_codes: DataFrame, taxi_zones: DataFrame) -> CodeLists:
     return CodeLists(

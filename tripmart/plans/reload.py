@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.star import project_fact_columns
+from tripmart.plans.ingest import first_loads, read_raw_loads
 from tripmart.plans.refresh import CodeLists, MartPaths
 from tripmart.schemas import FACT_COLUMNS, FACT_SCHEMA, FILE_LOADS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from tripmart.session import broadcast_if_small
+from tripmart.session import broadcast_if_small, in_memory
 from tripmart.sources.tables import REFRESH_COLUMN, read_growing_table, read_or_empty, write_loads
 
 
@@ -57,22 +58,20 @@ def reload_trip_files(
 ) -> int:
     """Run every load that the log does not name yet; returns how many there were.
 
-    Of several open loads of one file only the last is written, as the others would be replaced
-    at once. With no new load no table changes.
+    The open loads of one file run one after another, each replacing the rows of the one before; those
+    of different files share a job. With no new load no table changes.
     """
-    pending = file_loads.join(_read_log(spark, paths).select("load_id"), "load_id", "left_anti").select(
-        *FILE_LOADS_SCHEMA.fieldNames()
-    )
-    n_pending = pending.count()
-    if not n_pending:
-        return 0
-    runs = last_loads(pending)
-    rows = landed.join(broadcast_if_small(runs), "source_file", "inner")
-    write_loads(rows.select(*RAW_COLUMNS, REFRESH_COLUMN), paths.raw)
-    written = read_growing_table(spark, paths.raw, RAW_SCHEMA).join(
-        broadcast_if_small(runs.select(REFRESH_COLUMN)), REFRESH_COLUMN, "left_semi"
-    )
-    trips = clean_trips(written, codes.payment, codes.rate, codes.zone)
-    write_loads(project_fact_columns(trips, REFRESH_COLUMN).distinct(), paths.fact)
-    pending.write.mode("append").parquet(_log_path(paths))
-    return n_pending
+    n_runs = 0
+    while True:
+        pending = file_loads.join(_read_log(spark, paths).select("load_id"), "load_id", "left_anti")
+        runs = in_memory(first_loads(pending).select(*FILE_LOADS_SCHEMA.fieldNames()))
+        load_ids = [run.load_id for run in runs.collect()]  # control metadata: one row per file
+        if not load_ids:
+            return n_runs
+        stamps = runs.withColumnRenamed("load_id", REFRESH_COLUMN)
+        rows = landed.join(broadcast_if_small(stamps), "source_file", "inner")
+        write_loads(rows.select(*RAW_COLUMNS, REFRESH_COLUMN), paths.raw)
+        trips = clean_trips(read_raw_loads(spark, paths.raw, load_ids), codes.payment, codes.rate, codes.zone)
+        write_loads(project_fact_columns(trips, REFRESH_COLUMN).distinct(), paths.fact)
+        runs.write.mode("append").parquet(_log_path(paths))
+        n_runs += len(load_ids)

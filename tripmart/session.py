@@ -60,7 +60,8 @@ def small_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFram
 
 def in_memory(df: DataFrame) -> DataFrame:
     """A small table as local data of the plan, read once; a larger one as it is."""
-    return df.sparkSession.createDataFrame(df.toArrow(), df.schema) if is_small(df) else df
+    rows = df.limit(BROADCAST_MAX_ROWS + 1).toArrow()
+    return df.sparkSession.createDataFrame(rows, df.schema) if rows.num_rows <= BROADCAST_MAX_ROWS else df
 
 
 def at_once(*actions: Callable[[], object]) -> list:
