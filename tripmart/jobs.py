@@ -16,8 +16,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import quality, reports, star
-from tripmart.operators.cleaning import RULES, flag_rule_failures
+from tripmart.operators import fleet, quality, reports, star
+from tripmart.operators.cleaning import RULES, clean_trips, flag_rule_failures
 from tripmart.plans import ingest, landing, load_checks, mart, refresh, reload
 from tripmart.plans.refresh import CodeLists, MartPaths
 from tripmart.schemas import (
@@ -255,6 +255,15 @@ def fact_trips_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fact_trips_labeled(s.fact, s.codes.payment, s.codes.zone)
 
 
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest moment of each day per pickup zone; a trip that several loads brought counts once."""
+    inputs = read_inputs(spark, data_dir)
+    codes = inputs.codes
+    trips = clean_trips(ingest.raw_trips(inputs.landed, inputs.file_loads), codes.payment, codes.rate, codes.zone)
+    distinct = trips.select(*[c for c in RAW_COLUMNS if c != "load_timestamp"]).distinct()
+    return fleet.peak_trips_under_way(distinct, codes.zone)
+
+
 # ---------------------------------------------------------------- reconciliation
 
 
