@@ -25,6 +25,14 @@ def write_and_read(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores in front as long as the table has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def map_texts(docs: DataFrame, make: Callable[[], Callable[[str], tuple]], fields: str) -> DataFrame:
     """`doc_id` and the values that a Python function gives for each whole text.
 

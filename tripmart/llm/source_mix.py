@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tripmart.llm.common import read_table, sum_of_earlier, write_and_read
+from tripmart.llm.common import read_table, sum_of_earlier, unused_name, write_and_read
 
 # How often the mix may repeat a source.
 MAX_REPEATS = 3
@@ -94,7 +94,8 @@ def fill_gaps(spare: DataFrame, order: list[Column]) -> tuple[DataFrame, DataFra
     """`before, start` of the documents that fill the gaps of their sources, and `last` that end them.
 
     Each round takes documents of at most half the gap, in order, while they fit. So it takes all
-    of these or halves the gap, and rounds stay few. Of those left in the end, one at most fits.
+    of these or halves the gap, and rounds stay few. Documents that the mix has used less often come
+    first. Of those left in the end, one at most fits.
     """
     filling = None
     while True:
@@ -102,7 +103,9 @@ def fill_gaps(spare: DataFrame, order: list[Column]) -> tuple[DataFrame, DataFra
         small = spare.where("size <= gap / 2")
         if filling is not None and small.isEmpty():
             break
-        small = sum_of_earlier(small, "part", order, "size", "sum")
+        least_used = small.groupBy(F.col("source").alias("of_used")).agg(F.min("used").alias("least"))
+        small = small.join(least_used, F.col("source").eqNullSafe(F.col("of_used"))).where("used = least")
+        small = sum_of_earlier(small.drop("of_used", "least"), "part", order, "size", "sum")
         first = small.groupBy(F.col("source").alias("of_first")).agg(F.min("sum").alias("first"))
         small = small.join(first, F.col("source").eqNullSafe(F.col("of_first"))).withColumn("sum", F.col("sum") - F.col("first"))
         small = small.where(F.col("sum") + F.col("size") <= F.col("gap"))
@@ -124,7 +127,8 @@ def training_positions(
 
     A source's documents follow one another in an order set by a hash, again and again, while
     they fit its target. Where a long one does not, shorter ones behind it fill the gap, and the
-    document whose size comes closest to what is then missing ends the source. `positions` has the time, 0 to 1, of each copy. A missing text has no words, and texts
+    document whose size comes closest to what is then missing ends the source. Documents not used yet fill
+    it before any comes again. `positions` has the time, 0 to 1, of each copy. A missing text has no words, and texts
     without words never come.
     """
     text_hash = F.xxhash64("text")
@@ -146,7 +150,7 @@ def training_positions(
     missing = rows.join(taken.select(F.col("source").alias("of_taken"), "taken"), F.col("source").eqNullSafe(F.col("of_taken")))
     spare = missing.where((F.size("starts") < max_repeats) & (F.col("size") > 0))
     spare = spare.withColumn("gap", F.col("target") - F.col("taken"))
-    filling, last = fill_gaps(spare.select("part", "source", "mixed", "doc_id", "before", "size", "target", "gap"), order)
+    filling, last = fill_gaps(spare.select("part", "source", "mixed", "doc_id", "before", "size", "target", "gap", F.size("starts").alias("used")), order)
     # Only documents without words share the number of words before them with another one.
     filling = filling.select(F.col("before").alias("of_filling"), "start")
     rows = rows.join(filling, (rows["before"] == filling["of_filling"]) & (rows["size"] > 0), "left")
@@ -175,8 +179,9 @@ def mix_documents(
     positions = positions.groupBy("doc_id", "text_hash").agg(F.first("positions").alias("positions"))
     positions = positions.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "positions")
     same = docs["doc_id"].eqNullSafe(positions["_id"]) & (F.xxhash64(docs["text"]) == positions["_hash"])
-    copies = docs.join(positions, same).select(*(docs[c] for c in docs.columns), F.explode("positions").alias("_position"))
-    return copies.repartitionByRange("_position").sortWithinPartitions("_position").drop("_position")
+    due = unused_name(docs, "_position")
+    copies = docs.join(positions, same).select(*(docs[c] for c in docs.columns), F.explode(positions["positions"]).alias(due))
+    return copies.repartitionByRange(due).sortWithinPartitions(due).drop(due)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
