@@ -38,8 +38,15 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document and the characters that each token covers."""
-    return encode_documents(docs, load_tokenizer(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken")))
+    """Token ids of each document and the characters that each token covers, with its place in the training order.
+
+    The mix is stored in that order, but files are read in any. So `shard` has the number of a
+    document's file, and `place` its row there: sorted by both, the documents are in training order.
+    """
+    shard = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int").alias("shard")
+    placed = F.struct("doc_id", shard, F.col("_metadata.row_index").alias("place")).alias("doc_id")
+    tokenizer = load_tokenizer(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return encode_documents(docs.select(placed, "text"), tokenizer).select("doc_id.*", "token_ids", "starts", "ends")
 
 
 STAGES = [
