@@ -65,13 +65,23 @@ class FactorizationMachine:
     weights: np.ndarray
     vectors: np.ndarray
 
-    def score(self, terms: Sequence[int]) -> float:
-        """Probability of label 1 for the terms of one text."""
+    def log_odds(self, terms: Sequence[int]) -> float:
+        """Logarithm of the odds of label 1 for the terms of one text."""
         terms = np.asarray(terms, np.int64)
         terms = terms[self.known[terms]]
         n, vectors = max(1, len(terms)), self.vectors[terms]
         pairs = (vectors.sum(axis=0) ** 2 - (vectors**2).sum(axis=0)).sum() / 2
-        return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[terms].sum() / n**0.5 + pairs / n, -30, 30))))
+        return float(np.clip(self.bias + self.weights[terms].sum() / n**0.5 + pairs / n, -30, 30))
+
+    def score(self, terms: Sequence[int]) -> float:
+        """Probability of label 1 for the terms of one text."""
+        return float(1 / (1 + np.exp(-self.log_odds(terms))))
+
+    def stretched(self, slope: float, shift: float) -> FactorizationMachine:
+        """The machine whose log odds are `slope` times these plus `shift`; the slope is positive."""
+        return FactorizationMachine(
+            slope * self.bias + shift, self.known, slope * self.weights, slope**0.5 * self.vectors
+        )
 
 
 def fit_machine(
@@ -105,7 +115,7 @@ def fit_machine(
     table[:, -1] = 0
     squares = np.full_like(table, 1e-2)
     bias = float(np.log(rate_of_ones / (1 - rate_of_ones)))
-    for _ in range(-(-steps * 64 // max(1, len(rows)))):
+    for _ in range(-(-steps * 64 // len(rows)) if rows else 0):
         for batch in np.array_split(random.permutation(len(rows)), max(1, len(rows) // 64)):
             terms = np.concatenate([*(rows[i] for i in batch), np.zeros(0, np.int64)])
             lengths = np.array([len(rows[i]) for i in batch], np.int64)
@@ -125,6 +135,25 @@ def fit_machine(
     return FactorizationMachine(bias, known, table[:, -1].copy(), table[:, :-1].copy())
 
 
+def calibration(log_odds: Sequence[float], labels: Sequence[int]) -> tuple[float, float]:
+    """Slope and shift that turn a machine's log odds into those of the labels (Platt scaling).
+
+    The texts must be others than the machine was fitted on. With one label only nothing changes.
+    """
+    z, y = np.asarray(log_odds, float), np.asarray(labels, float)
+    ones, zeros = y.sum(), (1 - y).sum()
+    if not ones or not zeros:
+        return 1.0, 0.0
+    y = np.where(y == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
+    columns, fitted = np.column_stack([z, np.ones_like(z)]), np.array([1.0, 0.0])
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(columns @ fitted, -30, 30)))
+        curve = (columns * (p * (1 - p))[:, None]).T @ columns + 1e-6 * np.eye(2)
+        step = np.linalg.solve(curve, columns.T @ (p - y))
+        fitted -= step / max(1, np.abs(step).max())
+    return (float(fitted[0]), float(fitted[1])) if fitted[0] > 0 else (1.0, 0.0)
+
+
 def sums_by(owner: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     """Sums of the rows of `values` for each of n owners."""
     return np.stack([np.bincount(owner, column, n) for column in values.T], axis=1)
@@ -138,14 +167,19 @@ def held_out(doc_id: Column) -> Column:
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     """Fit on up to TRAINING_DOCUMENTS labelled documents, chosen by a hash of their ids.
 
-    The tasks send the terms of those documents to the driver, not their texts.
+    The tasks send the terms of those documents to the driver, not their texts. The scores of a machine
+    that saw three quarters of them are compared with the labels of the last quarter; the machine
+    fitted on all is corrected by what that shows.
     """
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     texts = docs.where(F.length("text") <= TRAINING_TEXT_CHARS).join(F.broadcast(known), "doc_id", "left_semi")
     with_terms = map_texts(texts, lambda: lambda text: (Terms().of(text),), "terms array<int>")
     rows = with_terms.join(F.broadcast(known), "doc_id").orderBy("doc_id").limit(TRAINING_DOCUMENTS).collect()
-    return fit_machine([row.terms for row in rows], [row.toxic for row in rows])
+    aside, rest = rows[::4], [row for i, row in enumerate(rows) if i % 4]
+    trial = fit_machine([row.terms for row in rest], [row.toxic for row in rest])
+    slope, shift = calibration([trial.log_odds(row.terms) for row in aside], [row.toxic for row in aside])
+    return fit_machine([row.terms for row in rows], [row.toxic for row in rows]).stretched(slope, shift)
 
 
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
