@@ -12,6 +12,7 @@ CASES = {
     "scan_trip_files": (jobs.scan_trip_files, sql.SCAN_TRIP_FILES_SQL),
     "ingest_trip_files": (jobs.ingest_trip_files, sql.RAW_TRIPS_SQL),
     "discover_new_trip_files": (jobs.discover_new_trip_files, sql.DISCOVER_NEW_TRIP_FILES_SQL),
+    "profile_landed_months": (jobs.profile_landed_months, sql.PROFILE_LANDED_MONTHS_SQL),
     "load_audit": (jobs.load_audit, sql.LOAD_AUDIT_SQL),
     "dim_payment_type": (jobs.dim_payment_type, sql.DIM_PAYMENT_TYPE_SQL),
     "dim_rate_code": (jobs.dim_rate_code, sql.DIM_RATE_CODE_SQL),
@@ -73,6 +74,7 @@ for _name in CHECKS:
 # The small copy with NULLs, repeated rows and repeated keys runs the jobs whose
 # logic those rows stress; the smallest scale runs them all.
 ODD_CASES = [
+    "profile_landed_months",
     "ingest_trip_files",
     "dim_pickup_date",
     "fct_trips",

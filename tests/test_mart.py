@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from conftest import normalized
@@ -96,3 +98,33 @@ def test_a_landing_run_that_stopped_is_finished_with_each_file_s_own_trips(spark
     assert landing.load_landing_folder(spark, both, codes, paths) == 1
     accounts = sorted((row.raw_rows, row.trips) for row in landing.account_per_file(spark, paths).collect())
     assert accounts == [(2, 2), (3, 1)]
+
+
+def test_the_monthly_run_loads_new_files_of_its_month_as_one_load(spark, monkeypatch):
+    shared, part = _trip("", T(2024, 3, 5, 8))[:-1], "yellow_tripdata_2024-03.part-00001.parquet"
+    late = _trip(part, T(2002, 7, 1, 3))
+    landed = cast_trip_columns(landed_frame(spark, [*LANDED, (*shared, MAR), (*shared, part), late]))
+    codes = refresh.code_lists(payment_types(spark), rate_codes(spark), taxi_zones(spark))
+    paths, as_of = refresh.MartPaths(new_run_dir(spark, "test-monthly")), dt.date(2024, 8, 20)
+    ingest.ingest_trip_files(spark, landed, spark.createDataFrame(LOADS[:1], FILE_LOADS_SCHEMA), paths.raw)
+    assert landing.finish_open_loads(spark, codes, paths) == [1]
+    before = refresh.read_fact(spark, paths.fact).count()
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(landing, "finish_open_loads", stop)
+        with pytest.raises(KeyboardInterrupt):
+            landing.load_lagged_month(spark, landed, codes, paths, as_of)
+    assert landing.load_lagged_month(spark, landed, codes, paths, as_of) == [2]
+    added = refresh.read_fact(spark, paths.fact, keep_refresh_id=True).where("refresh_id = 2")
+    # The shared trip once, the late one, and the one of the other file that passes all rules.
+    assert added.count() == 3 and added.select("load_timestamp").distinct().count() == 1
+    for name, expected in _whole(spark, paths, codes).items():
+        assert normalized(spark.read.parquet(paths.table(name)).collect()) == normalized(expected.collect()), name
+
+    assert landing.load_lagged_month(spark, landed, codes, paths, as_of) == []
+    assert refresh.read_fact(spark, paths.fact).count() == before + 3
+    with pytest.raises(FileNotFoundError, match="2024-04"):
+        landing.load_lagged_month(spark, landed, codes, paths, dt.date(2024, 9, 1))

@@ -110,6 +110,50 @@ GROUP BY source_file
 """
 )
 
+# Trips that the monthly run for November 2024 adds, but for their load stamp: the fact's rules over
+# the files of that month that no load names.
+LAGGED_MONTH_TRIPS_SQL = (
+    _BASE.replace(
+        "FROM landed l JOIN first_loads f ON f.source_file = l.source_file",
+        "FROM landed l CROSS JOIN (SELECT TIMESTAMP '2025-04-20' AS load_timestamp) f\n"
+        "    WHERE substr(l.source_file, strpos(l.source_file, 'yellow_tripdata_') + 16, 7) = '2024-11'\n"
+        "      AND l.source_file NOT IN (SELECT source_file FROM file_loads)",
+    )
+    + "SELECT * EXCLUDE (load_timestamp) FROM fct_trips"
+)
+
+_TRIP_FIELDS = [
+    "vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
+    "pulocationid", "dolocationid", "ratecodeid", "store_and_fwd_flag", "payment_type", "fare_amount",
+    "extra", "mta_tax", "improvement_surcharge", "tip_amount", "tolls_amount", "total_amount",
+    "congestion_surcharge", "airport_fee",
+]
+
+PROFILE_LANDED_MONTHS_SQL = (
+    _BASE
+    + """, months AS (
+    SELECT *, substr(source_file, strpos(source_file, 'yellow_tripdata_') + 16, 7) AS month
+    FROM landed WHERE contains(source_file, 'yellow_tripdata_')
+), profile AS ("""
+    + " UNION ALL ".join(
+        f"""
+    SELECT month, '{field}' AS field, count(*) AS landed_rows,
+           (count(*) - count({field})) / count(*) AS null_share,
+           count(DISTINCT {field}) AS distinct_values,
+           count(DISTINCT {field}) FILTER (WHERE month = first_month) AS new_values
+    FROM (SELECT month, {field}, min(month) OVER (PARTITION BY {field}) AS first_month FROM months)
+    GROUP BY month"""
+        for field in _TRIP_FIELDS
+    )
+    + """
+)
+SELECT month, field, landed_rows, null_share,
+       lag(null_share) OVER (PARTITION BY field ORDER BY month) AS null_share_before,
+       distinct_values, new_values
+FROM profile
+"""
+)
+
 LOAD_AUDIT_SQL = (
     _BASE
     + """

@@ -16,9 +16,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import fleet, quality, reports, star
+from tripmart.operators import fleet, profile, quality, reports, star
 from tripmart.operators.cleaning import RULES, clean_trips, flag_rule_failures
-from tripmart.plans import ingest, landing, load_checks, mart, refresh, reload
+from tripmart.plans import fares, ingest, landing, load_checks, mart, refresh, reload
 from tripmart.plans.refresh import CodeLists, MartPaths
 from tripmart.schemas import (
     CURRENT_LAYOUT,
@@ -33,6 +33,7 @@ from tripmart.session import new_run_dir
 from tripmart.sources import trip_files
 from tripmart.streaming import ingest_stream
 from tripmart.sources.tables import (
+    REFRESH_COLUMN,
     read_code_list,
     read_file_loads,
     read_zone_list,
@@ -41,6 +42,8 @@ from tripmart.sources.tables import (
 
 # Month whose lagged file `select_lagged_month_files` picks when no date is given.
 DEFAULT_AS_OF = dt.date(2025, 3, 20)
+# Day of the monthly run that `load_lagged_month` makes when no date is given.
+DEFAULT_RUN_DAY = dt.date(2025, 4, 20)
 
 
 @dataclass(frozen=True)
@@ -157,6 +160,11 @@ def select_lagged_month_files(spark: SparkSession, data_dir: str, as_of: dt.date
     return trip_files.select_lagged_month_files(read_inputs(spark, data_dir).landed, as_of)
 
 
+def profile_landed_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULLs, distinct and new values of each trip field per landed month, loaded or not."""
+    return profile.profile_landed_months(read_inputs(spark, data_dir).landed)
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows each load run appended; zero for reruns."""
     inputs = read_inputs(spark, data_dir)
@@ -408,6 +416,24 @@ def load_landing_folder(
     return landing.account_per_file(spark, paths)
 
 
+def load_lagged_month(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
+    """The trips that the monthly run adds to the fact, after all logged loads; late trips are kept."""
+    inputs = read_inputs(spark, data_dir)
+    paths = MartPaths(new_run_dir(spark, "monthly"))
+    ingest.ingest_trip_files(spark, inputs.landed, inputs.file_loads, paths.raw)
+    landing.finish_open_loads(spark, inputs.codes, paths)
+    loads = landing.load_lagged_month(spark, inputs.landed, inputs.codes, paths, as_of)
+    fact = refresh.read_fact(spark, paths.fact, keep_refresh_id=True)
+    return fact.where(F.col(REFRESH_COLUMN).isin(loads)).select(*FACT_COLUMNS)
+
+
+def fare_percentiles_by_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare percentiles per pickup borough for every span of months, from what each load left."""
+    inputs, paths = _incremental(spark, data_dir, "keep")
+    fares.store_fare_sketches(spark, paths, inputs.codes.zone)
+    return fares.fare_percentiles_by_span(spark, paths)
+
+
 def refresh_trip_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """One end-to-end run after each load, in warn mode; returns the final revenue-per-zone report."""
     inputs = read_inputs(spark, data_dir)

@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegerType, StructType, TimestampNTZType
 
 from tripmart.functions.columns import to_int_code, to_timestamp_ntz
 from tripmart.schemas import CURRENT_LAYOUT, LEGACY_LAYOUT, RAW_FIELDS, TRIP_FIELD_NAMES
+from tripmart.session import in_memory
 
 FILE_PREFIX = "yellow_tripdata_"
 
@@ -128,7 +129,7 @@ def select_lagged_month_files(landed: DataFrame, as_of: dt.date, lag: int = 5) -
     Fails with the month named when no file landed for it.
     """
     month = lagged_month(as_of, lag)
-    files = (
+    files = in_memory(
         landed.select("source_file")
         # Implied by the exact test below; lets the scan skip row groups by name.
         .where(F.col("source_file").contains(FILE_PREFIX + month))
