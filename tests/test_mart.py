@@ -9,8 +9,8 @@ import pytest
 from conftest import normalized
 from trip_rows import T, landed_frame, landed_row, payment_types, rate_codes, taxi_zones
 from tripmart.operators import quality, reports
-from tripmart.plans import ingest, landing, mart, refresh
-from tripmart.schemas import CURRENT_LAYOUT, FILE_LOADS_SCHEMA
+from tripmart.plans import ingest, landing, mart, new_codes, refresh
+from tripmart.schemas import CODE_LIST_SCHEMA, CURRENT_LAYOUT, FILE_LOADS_SCHEMA
 from tripmart.session import new_run_dir
 from tripmart.sources.trip_files import cast_trip_columns
 
@@ -128,3 +128,32 @@ def test_the_monthly_run_loads_new_files_of_its_month_as_one_load(spark, monkeyp
     assert refresh.read_fact(spark, paths.fact).count() == before + 3
     with pytest.raises(FileNotFoundError, match="2024-04"):
         landing.load_lagged_month(spark, landed, codes, paths, dt.date(2024, 9, 1))
+
+
+def test_trips_with_newly_listed_codes_join_the_fact_once(spark, monkeypatch):
+    again = [_trip(MAR, T(2024, 3, 5, 9), pulocationid=2, ratecodeid=99)]  # repeats a trip of the same load
+    invalid = [_trip(JAN, T(2024, 1, 9, 9), ratecodeid=99, trip_distance=0.0), _trip(JAN, T(2024, 1, 9, 9), ratecodeid=None)]
+    landed = cast_trip_columns(landed_frame(spark, [*LANDED, *again, *invalid]))
+    lists = payment_types(spark), rate_codes(spark), taxi_zones(spark)
+    grown = refresh.code_lists(lists[0], lists[1].union(spark.createDataFrame([(99, "Unknown")], CODE_LIST_SCHEMA)), lists[2])
+    paths = refresh.MartPaths(new_run_dir(spark, "test-new-codes"))
+    ingest.ingest_trip_files(spark, landed, spark.createDataFrame(LOADS, FILE_LOADS_SCHEMA), paths.raw)
+    landing.finish_open_loads(spark, refresh.code_lists(*lists), paths)
+    before = normalized(refresh.read_fact(spark, paths.fact).collect())
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(new_codes, "store_parts_of_loads", stop)
+        with pytest.raises(KeyboardInterrupt):
+            new_codes.admit_newly_listed_codes(spark, grown, paths)
+    # The run that stopped had appended the trip; the next one only finishes the rest.
+    assert new_codes.admit_newly_listed_codes(spark, grown, paths).count() == 0
+    fact = normalized(refresh.read_fact(spark, paths.fact).collect())
+    admitted = [row for row in fact if row not in before]
+    assert len(fact) == len(before) + 1 and [row[-1] for row in admitted] == [T(2024, 4, 1)]
+    for name, expected in _whole(spark, paths, grown).items():
+        assert normalized(spark.read.parquet(paths.table(name)).collect()) == normalized(expected.collect()), name
+    assert new_codes.admit_newly_listed_codes(spark, grown, paths).count() == 0
+    assert refresh.read_fact(spark, paths.fact).count() == len(fact)

@@ -29,7 +29,7 @@ from pyspark.sql.types import (
 
 from tripmart.functions.columns import ntz_literal
 from tripmart.schemas import RAW_COLUMNS, RAW_SCHEMA
-from tripmart.session import broadcast_if_small, small_frame
+from tripmart.session import broadcast_if_small, in_memory, small_frame
 from tripmart.sources.tables import REFRESH_COLUMN, read_growing_table, read_or_empty
 
 LOAD_LOG_SCHEMA = StructType(
@@ -92,6 +92,12 @@ def read_load_log(spark: SparkSession, raw_dir: str) -> DataFrame:
     return read_or_empty(spark, load_log_path(raw_dir), LOAD_LOG_SCHEMA)
 
 
+def logged_runs(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One row per logged load; a load of several files, which has a log row for each, names the first."""
+    log = read_load_log(spark, raw_dir)
+    return in_memory(log.groupBy("load_id", "load_timestamp").agg(F.min("source_file").alias("source_file")))
+
+
 def ingest_trip_files(
     spark: SparkSession,
     landed: DataFrame,

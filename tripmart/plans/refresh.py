@@ -333,14 +333,7 @@ def refresh_fact(spark: SparkSession, batch: RefreshBatch, paths: MartPaths, cod
     order of their stamps, only loads that share one can fall behind the mark.
     """
     rows = filter_after_load_mark(batch.rows, fact_mark)
-    valid = clean_trips(rows, codes.payment, codes.rate, codes.zone)
-    pickup_months, dropoff_months = months_of(valid, PICKUP, DROPOFF)
-    valid = join_dates_by_timestamp(
-        valid,
-        read_date_dim(spark, paths.pickup_dim, months=pickup_months),
-        read_date_dim(spark, paths.dropoff_dim, months=dropoff_months),
-    )
-    new = project_fact_columns_with(valid)
+    new = fact_rows(spark, rows, paths, codes, "refresh_pos", REFRESH_COLUMN)
     if batch.shares_stamp:
         maxima = {
             r.refresh_pos: r.mx
@@ -356,18 +349,17 @@ def refresh_fact(spark: SparkSession, batch: RefreshBatch, paths: MartPaths, cod
     return append_by_refresh(new, paths.fact, batch.refresh_ids, [], cluster)
 
 
-def project_fact_columns_with(trips: DataFrame) -> DataFrame:
-    """Fact columns with the timestamps replaced by keys, keeping the refresh columns."""
-    return trips.select(
-        *[
-            datetime_key(PICKUP).alias(c) if c == "pickup_datetime_id"
-            else datetime_key(DROPOFF).alias(c) if c == "dropoff_datetime_id"
-            else F.col(c)
-            for c in FACT_COLUMNS
-        ],
-        "refresh_pos",
-        REFRESH_COLUMN,
+def fact_rows(spark: SparkSession, raw: DataFrame, paths: MartPaths, codes: CodeLists, *kept: str) -> DataFrame:
+    """Fact columns, and `kept` ones, of the valid trips whose timestamps the date dimensions hold."""
+    valid = clean_trips(raw, codes.payment, codes.rate, codes.zone)
+    pickup_months, dropoff_months = months_of(valid, PICKUP, DROPOFF)
+    valid = join_dates_by_timestamp(
+        valid,
+        read_date_dim(spark, paths.pickup_dim, months=pickup_months),
+        read_date_dim(spark, paths.dropoff_dim, months=dropoff_months),
     )
+    keys = {"pickup_datetime_id": datetime_key(PICKUP), "dropoff_datetime_id": datetime_key(DROPOFF)}
+    return valid.select(*[keys[c].alias(c) if c in keys else F.col(c) for c in FACT_COLUMNS], *kept)
 
 
 def refresh_star(
