@@ -222,6 +222,26 @@ GROUP BY 1, 2, 3, 4, 5
 """
 )
 
+# Valid trips of files of their own month or the next, each counted once. Here the fact holds the times themselves.
+HOURLY_ZONE_REVENUE_SQL = (
+    _BASE.replace(
+        "FROM landed l JOIN first_loads f ON f.source_file = l.source_file",
+        "FROM landed l CROSS JOIN (SELECT TIMESTAMP '2025-01-01' AS load_timestamp) f\n"
+        "    WHERE substr(l.source_file, strpos(l.source_file, 'yellow_tripdata_') + 16, 7) IN (\n"
+        "        strftime(l.tpep_pickup_datetime, '%Y-%m'),\n"
+        "        strftime(date_trunc('month', l.tpep_pickup_datetime) + INTERVAL 1 MONTH, '%Y-%m'))",
+    )
+    .replace("md5(strftime(r.tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S.%g'))", "r.tpep_pickup_datetime")
+    .replace("md5(strftime(r.tpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S.%g'))", "r.tpep_dropoff_datetime")
+    + """
+SELECT date_trunc('hour', f.pickup_datetime_id) AS hour_start, z.Borough AS borough, z.Zone AS zone,
+       count(*) AS trips, CAST(sum(CAST(f.total_amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_amount
+FROM fct_trips f
+JOIN taxi_zones z ON z.LocationID = f.pulocationid
+GROUP BY 1, 2, 3
+"""
+)
+
 AVERAGE_TRIP_DURATION_PER_HOUR_SQL = (
     _BASE
     + """

@@ -31,7 +31,7 @@ from tripmart.schemas import (
 )
 from tripmart.session import new_run_dir
 from tripmart.sources import trip_files
-from tripmart.streaming import ingest_stream
+from tripmart.streaming import ingest_stream, zone_revenue
 from tripmart.sources.tables import (
     REFRESH_COLUMN,
     read_code_list,
@@ -600,3 +600,14 @@ def stream_ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         ingest_stream.stream_ingest_trip_files(spark, data_dir, f"{run}/raw", f"{run}/checkpoint", layouts)
     return ingest_stream.read_streamed_raw(spark, f"{run}/raw")
+
+
+def stream_hourly_zone_revenue(spark: SparkSession, landing_dir: str, data_dir: str, out_dir: str) -> DataFrame:
+    """Revenue per pickup zone and hour after all files landed in `trip_records` and `trip_records_legacy` are read.
+
+    `data_dir` holds the code lists. Called again with the same `out_dir`, it goes on with the files landed since.
+    """
+    codes = read_inputs(spark, data_dir).codes
+    layouts = [("trip_records", CURRENT_LAYOUT), ("trip_records_legacy", LEGACY_LAYOUT)]
+    zone_revenue.stream_hourly_zone_revenue(spark, landing_dir, out_dir, layouts, codes)
+    return zone_revenue.read_hourly_zone_revenue(spark, out_dir, codes.zone)

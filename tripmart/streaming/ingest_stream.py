@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.functions.columns import stamp_load_time
@@ -35,13 +36,16 @@ def landed_file_stream(
     """Typed stream of landed rows from every (name pattern, layout) pair.
 
     A pattern names files of the landing folder, or folders whose files belong to that layout.
+    Rows without a `source_file` get the name of their own file.
     """
     parts = []
     for pattern, layout in layouts:
         reader = spark.readStream.schema(layout)
         if max_files_per_trigger is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        parts.append(cast_trip_columns(reader.parquet(f"{landing_dir.rstrip('/')}/{{{pattern},}}")))
+        files = reader.parquet(f"{landing_dir.rstrip('/')}/{{{pattern},}}")
+        name = F.coalesce("source_file", "_metadata.file_name")
+        parts.append(cast_trip_columns(files.withColumn("source_file", name)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
