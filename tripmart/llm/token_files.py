@@ -14,12 +14,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.byte_bpe import codec, load_tokenizer, tokenizer_file
-from tripmart.llm.common import read_table, sum_of_earlier
-from tripmart.session import new_run_dir
+from tripmart.llm.common import read_table
+from tripmart.session import broadcast_if_small, new_run_dir
 
 # (values in a word, bits of each), the selector being the place in this list. The first
 # marks an escape: the word holds the place of a value that needs more than 60 bits.
@@ -31,7 +31,8 @@ SELECTORS = (
 # A block ends with the document that brings it to this many ids.
 BLOCK_IDS = 1 << 16
 
-BLOCK_SCHEMA = "part int, block bigint, doc_ids array<bigint>, ends array<bigint>, words binary"
+# `before` counts the ids of earlier blocks of the same part.
+BLOCK_SCHEMA = "part int, before bigint, doc_ids array<bigint>, ends array<bigint>, words binary"
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -97,12 +98,12 @@ def write_token_files(docs: DataFrame, tokenizer: Broadcast, end_id: int, path:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, part, block = codec(tokenizer.value), TaskContext.get().partitionId(), 0
+        bpe, part, before = codec(tokenizer.value), TaskContext.get().partitionId(), 0
         end = np.array([end_id], np.uint32)
         doc_ids, pieces, ends = [], [], []
 
         def finished() -> pa.RecordBatch:
-            row = {"part": part, "block": block, "doc_ids": doc_ids, "ends": ends, "words": pack(np.concatenate(pieces))}
+            row = {"part": part, "before": before, "doc_ids": doc_ids, "ends": ends, "words": pack(np.concatenate(pieces))}
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for batch in batches:
@@ -113,13 +114,13 @@ def write_token_files(docs: DataFrame, tokenizer: Broadcast, end_id: int, path:
                 ends.append((ends[-1] if ends else 0) + len(ids))
                 if ends[-1] >= BLOCK_IDS:
                     yield finished()
-                    block += 1
+                    before += ends[-1]
                     doc_ids, pieces, ends = [], [], []
         if doc_ids:
             yield finished()
 
     longs = pa.list_(pa.int64())
-    schema = pa.schema({"part": pa.int32(), "block": pa.int64(), "doc_ids": longs, "ends": longs, "words": pa.binary()})
+    schema = pa.schema({"part": pa.int32(), "before": pa.int64(), "doc_ids": longs, "ends": longs, "words": pa.binary()})
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(run, BLOCK_SCHEMA).write.option("compression", "none").parquet(path)
 
@@ -127,7 +128,8 @@ def write_token_files(docs: DataFrame, tokenizer: Broadcast, end_id: int, path:
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """`doc_id, start, n_tokens, ids_crc32` of each document, from the files alone.
 
-    `start` counts the ids of all documents before it.
+    `start` counts the ids of all documents before it. Blocks know the ids before them in their
+    part, so only the totals of parts are joined to them.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,16 +140,17 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 spans = list(zip(starts, row["ends"]))
                 columns = {
                     "doc_id": row["doc_ids"],
-                    "start": [row["before"] + a for a, _ in spans],
+                    "start": [row["base"] + row["before"] + a for a, _ in spans],
                     "n_tokens": [b - a for a, b in spans],
                     "ids_crc32": [zlib.crc32(ids[a:b].tobytes()) for a, b in spans],
                 }
                 yield pa.RecordBatch.from_arrays([pa.array(v, pa.int64()) for v in columns.values()], list(columns))
 
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
-    sizes = blocks.select("part", "block", F.element_at("ends", -1).alias("n"))
-    before = sum_of_earlier(sizes, "part", ["block"], "n", "before").drop("n")
-    placed = blocks.join(before, ["part", "block"]).select("doc_ids", "ends", "words", "before")
+    totals = blocks.groupBy("part").agg(F.max(F.col("before") + F.element_at("ends", -1)).alias("total"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
+    placed = blocks.join(broadcast_if_small(bases), "part").select("doc_ids", "ends", "words", "before", "base")
     return placed.mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
