@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import map_texts, read_table, whole_groups, write_and_read
+from tripmart.llm.common import map_texts, read_table, unused_name, whole_groups, write_and_read
 from tripmart.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -174,13 +174,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest id of each component, with all its columns.
+    """One document of each component, with all its columns: that with the smallest id.
 
-    Rows that share that id all stay, as do documents without an id in a component of their own kind.
+    Of rows that share this id, one stays, and a missing id comes after all others. Rows are
+    numbered in a written copy, as their order could change when a lost executor's work is repeated.
     """
-    classes = near_duplicates(docs, shingle_words, max_bits)
-    kept = classes.where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+    row = unused_name(docs, "row")
+    numbered = write_and_read(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col(row).alias("row")).alias("doc_id")
+    classes = near_duplicates(numbered.select(key, "text"), shingle_words, max_bits)
+    kept = classes.where("doc_id <=> component_id").select(F.col("doc_id.row").alias(row))
+    return numbered.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
