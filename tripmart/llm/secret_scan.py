@@ -3,6 +3,7 @@
 A long string in the same line as a word such as "credential", or close to one, is a candidate.
 Its novelty is the number of bytes it adds to the compressed text around it, less other copies
 of it, and common identifiers. Names and prose add little; random keys add nearly all they have.
+Keys in blocks of lines are followed from a line found this way over all lines of their block.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ SENSITIVE = re.compile(
 SENSITIVE_REACH = 40
 LEAST_CHARS = 20
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_CHARS},}}")
+# Lines of a key block hold a candidate and nothing else; the last may be shorter.
+BLOCK_LINE = re.compile(rf"^[ \t]*({CANDIDATE.pattern})[ \t\r]*$", re.MULTILINE)
+BLOCK_REST = re.compile(r"[ \t\r]*\n[ \t]*([A-Za-z0-9+/=]+)[ \t\r]*\n[ \t]*-----END")
 # The sign between a name and its value, unlike those that fill up base64.
 EQUALS = re.compile(r"=(?=[^=])")
 
@@ -103,6 +107,20 @@ def suspicious(text: str) -> Iterator[tuple[int, int]]:
             yield m.span()
 
 
+def key_blocks(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Candidates that alone fill their lines, those of adjoining lines together."""
+    block: list[tuple[int, int]] = []
+    next_line = -1
+    for m in BLOCK_LINE.finditer(text):
+        if block and m.start() != next_line:
+            yield block
+            block = []
+        block.append(m.span(1))
+        next_line = m.end() + 1
+    if block:
+        yield block
+
+
 def copies(text: str, strings: set[str]) -> Iterator[tuple[int, int]]:
     """Where the given candidates, or parts of such, stand in a text; the longest at each place."""
     heads: dict[str, list[str]] = {}
@@ -137,14 +155,24 @@ class NoveltyScanner:
             return before > 0 and reached[before - 1] > start
 
         novel: set[str] = set()
+
+        def judge(start: int, end: int) -> None:
+            string = text[start:end]
+            if string not in novel and not is_known(start, end):
+                if self.novelty(surroundings(text, start, end), string) >= LEAST_NOVELTY:
+                    novel.add(string)
+
         for candidate in suspicious(text):
             for start, end in parts(text, *candidate):
-                string = text[start:end]
-                if is_known(start, end):
-                    continue
-                if string in novel or self.novelty(surroundings(text, start, end), string) >= LEAST_NOVELTY:
-                    novel.add(string)
-        return [("novel", start, end) for start, end in copies(text, novel) if not is_known(start, end)]
+                judge(start, end)
+        rests = []
+        for block in key_blocks(text) if novel else ():
+            if any(text[start:end] in novel for start, end in block):
+                for start, end in block:
+                    judge(start, end)
+                rest = BLOCK_REST.match(text, block[-1][1])
+                rests += [rest.span(1)] if rest else []
+        return [("novel", start, end) for start, end in [*copies(text, novel), *rests] if not is_known(start, end)]
 
 
 def listed(spans: list[Span]) -> str:
