@@ -35,17 +35,26 @@ BLOCK_IDS = 1 << 16
 BLOCK_SCHEMA = "part int, before bigint, doc_ids array<bigint>, ends array<bigint>, words binary"
 
 
+def all_of_next(true: np.ndarray, count: int) -> np.ndarray:
+    """For each place with `count` values from it on, whether all of these are true."""
+    seen = 1
+    while seen < count:
+        step = min(seen, count - seen)
+        true, seen = true[:-step] & true[step:], seen + step
+    return true
+
+
 def pack(values: np.ndarray) -> bytes:
     """Simple-8b words of unsigned integers, after a header of two words (ids, packed words)."""
     values = np.asarray(values, np.uint64)
     n = len(values)
-    at = np.arange(n)
     selector = np.zeros(n, np.int64)
+    # Behind the last value, a word may be filled up with any number of zeros.
+    narrow = np.ones(n + 60, bool)
     for number in range(len(SELECTORS) - 1, 0, -1):
         count, bits = SELECTORS[number]
-        wide = np.where(values >> np.uint64(bits) != 0, at, n + 60)
-        next_wide = np.minimum.accumulate(wide[::-1])[::-1]
-        fits = next_wide - at >= count
+        narrow[:n] = values < np.uint64(1 << bits)
+        fits = all_of_next(narrow, count)[:n]
         if not fits.any():
             break
         selector[fits] = number
