@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.cleaning import clean_trips
-from tripmart.operators.star import project_fact_columns
+from tripmart.operators.star import distinct_facts
 from tripmart.plans.ingest import first_loads, read_raw_loads
 from tripmart.plans.refresh import CodeLists, MartPaths
 from tripmart.schemas import FACT_COLUMNS, FACT_SCHEMA, FILE_LOADS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
@@ -72,6 +72,6 @@ def reload_trip_files(
         rows = landed.join(broadcast_if_small(stamps), "source_file", "inner")
         write_loads(rows.select(*RAW_COLUMNS, REFRESH_COLUMN), paths.raw)
         trips = clean_trips(read_raw_loads(spark, paths.raw, load_ids), codes.payment, codes.rate, codes.zone)
-        write_loads(project_fact_columns(trips, REFRESH_COLUMN).distinct(), paths.fact)
+        write_loads(distinct_facts(trips, REFRESH_COLUMN, by_load=True), paths.fact)
         runs.write.mode("append").parquet(_log_path(paths))
         n_runs += len(load_ids)
