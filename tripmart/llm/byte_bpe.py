@@ -2,8 +2,9 @@
 
 The vocabulary is a `tokenizers` JSON file or a file of byte ranks (`.tiktoken`), read once
 and sent to the tasks. The BPE model of the `tokenizers` library runs on each distinct word
-of a task once: no piece of the split pattern crosses a space between two visible characters,
-so words can be encoded apart and their ids joined.
+of a task once. Texts in Latin letters are split into the pieces of the split pattern, whose ids
+are remembered. In others, no piece crosses a space between two visible characters, so words can
+be encoded apart and their ids joined.
 """
 
 from __future__ import annotations
@@ -12,12 +13,12 @@ import base64
 import functools
 import hashlib
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -26,6 +27,15 @@ from tripmart.llm.common import map_texts, read_table
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Letters, numbers and white space up to U+024F, where all Unicode versions agree on them.
+LETTERS, NUMBERS, SPACES = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼½¾", r"\t-\r \x85\xa0"
+BEYOND_LATIN = re.compile("[^\0-ɏ]")
+
+# The split pattern for texts of these characters; words stand first, as they are the most common pieces.
+LATIN_PIECES = re.compile(
+    f" ?[{LETTERS}]+|'(?:s|t|re|ve|m|ll|d)| ?[{NUMBERS}]+| ?[^{SPACES}{LETTERS}{NUMBERS}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
+)
+
 # Words whose ids a task remembers; beyond it, it starts again with an empty memory.
 REMEMBERED_WORDS = 1_000_000
 
@@ -80,8 +90,6 @@ class ByteBpe:
         tokenizer = Tokenizer.from_str(tokenizer_json.decode())
         characters = byte_characters()
         self._model, self._split = tokenizer.model, tokenizer.pre_tokenizer
-        self._pattern = regex.compile(SPLIT_PATTERN)
-        self._plain = regex.compile("[\0-ɏ]*")  # where all Unicode versions agree
         self._character = dict(enumerate(characters))
         byte_of = {character: byte for byte, character in enumerate(characters)}
         vocabulary = tokenizer.get_vocab(with_added_tokens=True)
@@ -90,13 +98,15 @@ class ByteBpe:
             known = all(c in byte_of for c in token)
             self.token_bytes[number] = bytes(byte_of[c] for c in token) if known else token.encode()
         self._lengths = np.array([len(token) for token in self.token_bytes])
-        self._words, self.marks = _Words(self), _Marks(self)
+        self._words, self.pieces = _Words(self), _Pieces(self)
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
-        if len(self._words) + len(self.marks) > REMEMBERED_WORDS:
+        if len(self._words) + len(self.pieces) > REMEMBERED_WORDS:
             self._words.clear()
-            self.marks.clear()
+            self.pieces.clear()
+        if not BEYOND_LATIN.search(text):
+            return np.frombuffer(self.encode_piece(text), "<u4")
         first, *rest = text.split(" ")
         ids = [self._words[word] for word in rest]
         if None in ids or first[-1:].isspace() or (rest and not first):
@@ -122,9 +132,8 @@ class ByteBpe:
 
     def encode_piece(self, text: str) -> bytes:
         """Ids, as little-endian 32-bit integers, of text that no piece of the split pattern crosses."""
-        if self._plain.fullmatch(text):
-            pieces = self._pattern.findall(text)
-            return b"".join(self._words[p[1:]] if p[0] == " " and p[1:].isalpha() else self.marks[p] for p in pieces)
+        if not BEYOND_LATIN.search(text):
+            return b"".join(map(self.pieces.__getitem__, LATIN_PIECES.findall(text)))
         return b"".join(self._ids_of_mapped(piece) for piece, _ in self._split.pre_tokenize_str(text))
 
     def ids_of(self, piece: str) -> bytes:
@@ -166,12 +175,12 @@ class _Words(dict):
             return None
         letters = word.rstrip(PUNCTUATION)
         if letters.isalpha():
-            return self[letters] + self._codec.marks[word[len(letters) :]]
+            return self[letters] + self._codec.pieces[word[len(letters) :]]
         return self._codec.encode_piece(" " + word)
 
 
-class _Marks(dict):
-    """Ids of short texts that come again and again: punctuation and first words of lines."""
+class _Pieces(dict):
+    """Ids of matches of the split pattern."""
 
     def __init__(self, codec: ByteBpe):
         self._codec = codec
