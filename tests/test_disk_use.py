@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
+from conftest import data_dir
 from trip_rows import T, payment_types, rate_codes, raw_frame, taxi_zones, trip
+from tripmart import jobs
 from tripmart.operators import reports, star
-from tripmart.operators.cleaning import join_dates_by_timestamp
+from tripmart.operators.cleaning import clean_trips, join_dates_by_timestamp
+from tripmart.plans import refresh
+from tripmart.sources.tables import write_replace
 
 
 def plan(df) -> str:
@@ -39,3 +44,38 @@ def test_report_joins_shuffle_keys_as_bytes(spark):
     [row] = reports.fact_trip_durations(fact, pickup, dropoff).collect()
     assert (row.pickup_datetime_id, row.duration_minutes) == (fact.first().pickup_datetime_id, 20)
     assert "unhex" in plan(reports.minutes_per_hour(fact, pickup, dropoff))
+
+
+@pytest.mark.parametrize(
+    "job", ["fact_trip_durations", "zone_travel_times", "average_trip_duration_per_hour", "zone_revenue_by_month"]
+)
+def test_jobs_store_no_table_that_they_read_once(spark, monkeypatch, job):
+    stored = []
+
+    def store(df, path):
+        stored.append(path.rsplit("/", 1)[-1])
+        write_replace(df, path)
+
+    monkeypatch.setattr(jobs, "write_replace", store)
+    assert getattr(jobs, job)(spark, data_dir("sf0.001")).count() > 0
+    assert set(stored) <= {job}
+
+
+def test_trips_are_dealt_out_before_they_are_compared(spark):
+    text = plan(jobs.peak_trips_under_way(spark, data_dir("sf0.001")))
+    assert "REPARTITION_BY_COL" in text
+
+
+def test_redelivered_trips_are_grouped_where_they_lie(spark):
+    first, second = T(2024, 2, 1), T(2024, 3, 1)
+    raw = raw_frame(spark, [trip(load_timestamp=at) for at in (first, second, second)] + [trip(vendorid=2, load_timestamp=first)])
+    found = star.redelivered_trips(clean_trips(raw, payment_types(spark), rate_codes(spark), star.dim_taxi_zone(taxi_zones(spark))))
+    assert plan(found).count("Exchange hashpartitioning") == 1
+    assert [(row.loads, row.first_load, row.last_load) for row in found.collect()] == [(2, first, second)]
+
+
+def test_kept_late_trips_are_not_looked_up(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(refresh, "dated_trips", None)
+    inputs, paths = jobs.read_inputs(spark, data_dir("sf0.001")), refresh.MartPaths(str(tmp_path))
+    refresh.run_incremental(spark, inputs.landed, inputs.file_loads, inputs.codes, paths, late="keep")
+    assert refresh.read_fact(spark, paths.fact).count() == jobs.build_star(spark, data_dir("sf0.001")).fact_query.count()
