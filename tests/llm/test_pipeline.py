@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 from tables import write_tables
 
 import corpus_pipeline
-from tripmart.llm.common import write_and_read
+from tripmart.llm.common import TEXTS_AT_ONCE, small_batches, write_and_read
 from tripmart.llm.source_mix import count_words, training_positions
 
 # Extra columns carry names that the stages use for their own.
@@ -60,3 +61,10 @@ def test_unused_documents_come_before_repeats(spark):
             repeated = [row["size"] for row in own if len(row.positions) > 1]
             unused = [row["size"] for row in own if not row.positions]
             assert not repeated or not unused or min(unused) > max(repeated)
+
+
+def test_results_of_texts_are_passed_on_in_small_batches():
+    batch = pa.RecordBatch.from_pydict({"text": [str(i) for i in range(2 * TEXTS_AT_ONCE + 1)]})
+    parts = list(small_batches(iter([batch, batch.slice(0, 0)])))
+    assert [part.num_rows for part in parts] == [TEXTS_AT_ONCE, TEXTS_AT_ONCE, 1]
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
