@@ -79,3 +79,19 @@ def test_kept_late_trips_are_not_looked_up(spark, monkeypatch, tmp_path):
     inputs, paths = jobs.read_inputs(spark, data_dir("sf0.001")), refresh.MartPaths(str(tmp_path))
     refresh.run_incremental(spark, inputs.landed, inputs.file_loads, inputs.codes, paths, late="keep")
     assert refresh.read_fact(spark, paths.fact).count() == jobs.build_star(spark, data_dir("sf0.001")).fact_query.count()
+
+
+def test_trips_without_repeats_are_not_shuffled(spark):
+    raw = raw_frame(spark, [trip(), trip(vendorid=2), trip(vendorid=None)])
+    fact = star.fct_trips(raw, payment_types(spark), rate_codes(spark), star.dim_taxi_zone(taxi_zones(spark)))
+    assert fact.count() == 3
+    assert "Exchange hashpartitioning" not in plan(fact)
+
+
+def test_repeated_trips_are_compared_whole_if_they_are_many(spark, monkeypatch):
+    raw = raw_frame(spark, [trip(), trip(), trip(vendorid=2), trip(vendorid=None), trip(vendorid=None)])
+    codes = payment_types(spark), rate_codes(spark), star.dim_taxi_zone(taxi_zones(spark))
+    few = star.fct_trips(raw, *codes).collect()
+    monkeypatch.setattr(star, "small_or_none", lambda df: None)
+    assert sorted(map(str, few)) == sorted(map(str, star.fct_trips(raw, *codes).collect()))
+    assert len(few) == 3
