@@ -95,3 +95,11 @@ def test_repeated_trips_are_compared_whole_if_they_are_many(spark, monkeypatch):
     monkeypatch.setattr(star, "small_or_none", lambda df: None)
     assert sorted(map(str, few)) == sorted(map(str, star.fct_trips(raw, *codes).collect()))
     assert len(few) == 3
+
+
+def test_only_differing_facts_are_compared_whole(spark):
+    raw = raw_frame(spark, [trip(vendorid=v) for v in (1, 2, None)])
+    codes = payment_types(spark), rate_codes(spark), star.dim_taxi_zone(taxi_zones(spark))
+    full = star.fct_trips(raw, *codes)
+    assert [row.vendorid for row in star.missing_facts(full, full.where("vendorid = 1 OR vendorid IS NULL")).collect()] == [2]
+    assert "Exchange hashpartitioning" not in plan(star.missing_facts(full, full))
