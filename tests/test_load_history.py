@@ -62,3 +62,10 @@ def test_landing_folder_loads_each_plain_file_once(spark):
     assert landing.load_landing_folder(spark, [(folder, CURRENT_LAYOUT)], codes, paths) == 0
     (account,) = landing.account_per_file(spark, paths).collect()
     assert (account.raw_rows, account.trips, account.total_amount) == (3, 3, 40.5)
+
+
+def test_trips_are_not_shuffled_to_find_late_ones(spark):
+    landed, loads, codes, paths = _inputs(spark, "test-late-plan")
+    ingest.ingest_trip_files(spark, landed, loads, paths.raw)
+    late = refresh.late_trip_candidates(spark, paths, codes, [1, 2, 3])
+    assert "Exchange hashpartitioning" not in late._jdf.queryExecution().executedPlan().toString()
