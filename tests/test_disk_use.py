@@ -8,8 +8,8 @@ from trip_rows import T, payment_types, rate_codes, raw_frame, taxi_zones, trip
 from tripmart import jobs
 from tripmart.operators import reports, star
 from tripmart.operators.cleaning import clean_trips, join_dates_by_timestamp
-from tripmart.plans import refresh
-from tripmart.sources.tables import write_replace
+from tripmart.plans import ingest, mart, refresh
+from tripmart.sources.tables import OPEN_FILES, write_loads, write_replace
 
 
 def plan(df) -> str:
@@ -103,3 +103,32 @@ def test_only_differing_facts_are_compared_whole(spark):
     full = star.fct_trips(raw, *codes)
     assert [row.vendorid for row in star.missing_facts(full, full.where("vendorid = 1 OR vendorid IS NULL")).collect()] == [2]
     assert "Exchange hashpartitioning" not in plan(star.missing_facts(full, full))
+
+
+def test_tasks_that_compare_trips_grow_in_number(spark, monkeypatch):
+    raw = raw_frame(spark, [trip(vendorid=v) for v in (1, 1, 2, 3, 4)])
+    codes = payment_types(spark), rate_codes(spark), star.dim_taxi_zone(taxi_zones(spark))
+    monkeypatch.setattr(star, "small_or_none", lambda df: None)
+    monkeypatch.setattr(star, "TRIPS_PER_TASK", 1)
+    fact = star.fct_trips(raw, *codes)
+    assert "REPARTITION_BY_NUM" in plan(fact) and ", 6), REPARTITION" in plan(fact)
+    assert fact.count() == 4
+
+
+def test_folders_are_written_without_sorting_rows(spark, tmp_path):
+    rows = spark.range(9).selectExpr("id", "id % 3 AS refresh_id")
+    spark.conf.set(OPEN_FILES, "0")
+    write_loads(rows, str(tmp_path / "loads"))
+    assert int(spark.conf.get(OPEN_FILES)) > 0
+    assert spark.read.parquet(str(tmp_path / "loads")).count() == 9
+
+
+def test_reports_of_a_load_do_not_join_trips_with_the_date_dimensions(spark, monkeypatch, tmp_path):
+    inputs, paths, plans = jobs.read_inputs(spark, data_dir("sf0.001")), refresh.MartPaths(str(tmp_path)), []
+    refresh.run_incremental(spark, inputs.landed, inputs.file_loads, inputs.codes, paths)
+    monkeypatch.setattr(mart, "write_loads", lambda df, path: plans.append(plan(df)))
+    runs = ingest.logged_runs(spark, paths.raw)
+    mart.store_report_parts(spark, paths, runs, [run.load_id for run in runs.collect()])
+    # Only the date dimensions have a folder for each month.
+    assert "pickup_hour" in plans[0] and "calendar_month" not in plans[0]
+    assert "SortMergeJoin" not in plans[0]

@@ -60,6 +60,29 @@ def test_results_added_up_per_load_equal_those_of_the_whole_tables(spark, late):
             assert normalized(spark.read.parquet(paths.table(name)).collect()) == normalized(expected.collect()), name
 
 
+def test_new_loads_are_refreshed_together_and_published_in_turn(spark, monkeypatch):
+    landed = cast_trip_columns(landed_frame(spark, LANDED))
+    lists, published, ingested = (payment_types(spark), rate_codes(spark), taxi_zones(spark)), {}, []
+    write, ingest_files = mart.write_replace, mart.ingest_trip_files
+
+    def record(df, path):
+        root, name = path.rsplit("/", 1)
+        published.setdefault((root, name), []).append(normalized(df.collect()))
+        write(df, path)
+
+    monkeypatch.setattr(mart, "write_replace", record)
+    monkeypatch.setattr(mart, "ingest_trip_files", lambda *a, **b: ingested.append(1) or ingest_files(*a, **b))
+    together, single = (refresh.MartPaths(new_run_dir(spark, f"test-mart-{name}")) for name in ("together", "single"))
+    mart.refresh_trip_mart(spark, landed, spark.createDataFrame(LOADS, FILE_LOADS_SCHEMA), *lists, together, on_failure="warn")
+    assert len(ingested) == 1
+    for n in (1, 2, 4):
+        loads = spark.createDataFrame(LOADS[:n], FILE_LOADS_SCHEMA)
+        mart.refresh_trip_mart(spark, landed, loads, *lists, single, on_failure="warn")
+    for name in ["quality_summary", *mart.REPORT_TABLES]:
+        assert len(published[together.root, name]) == 3
+        assert published[together.root, name] == published[single.root, name], name
+
+
 def test_a_refresh_reads_new_loads_and_the_months_of_their_trips(spark):
     landed = cast_trip_columns(landed_frame(spark, LANDED))
     loads = spark.createDataFrame(LOADS, FILE_LOADS_SCHEMA)
